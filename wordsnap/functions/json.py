@@ -72,24 +72,19 @@ def field_string(fields: Column, name: str) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
 
 
-def reject_reason(obj: Column, names: Sequence[str]) -> Column:
-    """Why a record fails the strict check (null when it passes).
+def reject_reason(bad: Column, fields: Column, names: Sequence[str]) -> Column:
+    """Why a record fails the strict check, or null when it passes.
 
-    ``obj`` is the result of ``parse_object``; every name in ``names`` must be present (exact
-    case) and hold a JSON string. Extra keys are allowed.
+    ``bad`` is true when the text is not one JSON object; ``fields`` is the object as a map (see
+    ``as_map``). Every name must be present (exact case) and hold a JSON string; extra keys are
+    allowed. Reasons are tested in order: malformed, missing, null, not_string.
     """
-    fields = as_map(obj)
     kinds = [field_kind(fields, n) for n in names]
-    any_missing = F.greatest(*[k.isNull() for k in kinds]) if len(kinds) > 1 else kinds[0].isNull()
-    any_null = F.greatest(*[k == "VOID" for k in kinds]) if len(kinds) > 1 else kinds[0] == "VOID"
-    any_other = F.greatest(*[k != "STRING" for k in kinds]) if len(kinds) > 1 else kinds[0] != "STRING"
-    return (F.when(obj.isNull(), F.lit(MALFORMED))
-            .when(any_missing, F.lit(MISSING))
-            .when(any_null, F.lit(NULL))
-            .when(any_other, F.lit(NOT_STRING)))
-
-
-def string_fields(obj: Column, names: Sequence[str]) -> list[Column]:
-    """One string column per name, aliased to the name, read from a parsed object."""
-    fields = as_map(obj)
-    return [field_string(fields, n).alias(n) for n in names]
+
+    def any_of(conds: list[Column]) -> Column:
+        return F.greatest(*conds) if len(conds) > 1 else conds[0]
+
+    return (F.when(bad, F.lit(MALFORMED))
+            .when(any_of([k.isNull() for k in kinds]), F.lit(MISSING))
+            .when(any_of([k == "VOID" for k in kinds]), F.lit(NULL))
+            .when(any_of([k != "STRING" for k in kinds]), F.lit(NOT_STRING)))
