@@ -105,7 +105,7 @@ def first_records(arrays: DataFrame, group: str = "dt", order: str = "doc_id",
     Output: ``group``, ``order`` of the chosen body, ``names`` (keys as written, in text order).
     Groups with no such body have no row. Keys first seen in later elements do not count.
     """
-    heads = fenced(arrays, [group, order], _head=parse_array(body)[0]).where(variant_kind(F.col("_head")) == "OBJECT")
+    heads = fenced(arrays, [group, order], _head=F.get(parse_array(body), 0)).where(variant_kind(F.col("_head")) == "OBJECT")
     chosen = heads.groupBy(group).agg(F.min_by(F.struct(order, "_head"), F.col(order)).alias("_first"))
     return chosen.select(group, F.col(f"_first.{order}").alias(order),
                          F.json_object_keys(F.to_json(F.col("_first._head"))).alias("names"))
@@ -129,10 +129,14 @@ def pairs_to_rows(records: DataFrame, pairs: str = "pairs", names: Sequence[str]
     (``null_pairs`` / ``repeated_column``); a missing name or a null value gives a null field, and
     other names are ignored. Output: ``keep``, ``reason`` (null when accepted), then the fields.
     """
-    matches = {n: F.filter(F.col(pairs), lambda p, n=n: p["column"] == F.lit(n)) for n in names}
+    def named(name: str):
+        # A one-argument lambda: with two, Spark passes the element's index as the second.
+        return lambda p: p.getField("column") == F.lit(name)
+
+    matches = {n: F.filter(F.col(pairs), named(n)) for n in names}
     repeated = F.greatest(*[F.size(m) > 1 for m in matches.values()]) if len(names) > 1 \
         else F.size(matches[names[0]]) > 1
     why = (F.when(F.col(pairs).isNull(), F.lit("null_pairs"))
            .when(repeated, F.lit("repeated_column")))
-    values = [F.when(why.isNull(), F.get(m, 0)["value"]).alias(n) for n, m in matches.items()]
+    values = [F.when(why.isNull(), F.get(m, 0).getField("value")).alias(n) for n, m in matches.items()]
     return records.select(*keep, why.alias(reason), *values)
