@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from wordsnap.session import new_work_dir
@@ -29,9 +30,11 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
      .partitionBy(*partition_by).parquet(path))
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    # An explicit schema keeps partition values such as '0301' as strings; inference would
+    # turn them into numbers.
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
@@ -102,7 +105,7 @@ def upsert_latest(path: str, batch: DataFrame, key: Sequence[str], order: Sequen
     winners = latest_per_key(batch, key, order, values).select(*columns)
     staged_batch = write_and_read(winners, new_work_dir(spark, "upsert_batch"))
     days = [r[0] for r in staged_batch.select(partition).distinct().collect()]
-    existing = _read_or_none(spark, path)
+    existing = _read_or_none(spark, path, staged_batch.schema)
     merged = staged_batch
     if existing is not None and days:
         old = existing.where(F.col(partition).isin(days)).select(*columns)
