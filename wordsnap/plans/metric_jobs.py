@@ -34,7 +34,7 @@ from wordsnap.operators.rows import (
 )
 from wordsnap.session import new_work_dir
 from wordsnap.sources.records import METRIC_FIELDS, decode_objects, stage_outcomes
-from wordsnap.sources.tables import broadcast_if_small, read_table
+from wordsnap.sources.tables import broadcast_if_small, read_table, spread, write_and_read
 
 CURRENT_DAY = "0315"
 BASE_DAY = "0308"
@@ -47,9 +47,13 @@ MAX_BROADCAST_RUNS = 100_000
 
 def metric_lines(spark: SparkSession, folder: str, days: Sequence[str] | None = None,
                  columns: Sequence[str] = ("rec_id", "source_file", "dt", "json")) -> DataFrame:
-    """Rows of ``metric_lines`` (only ``columns``), restricted to the file days ``days``."""
+    """Rows of ``metric_lines`` (only ``columns``), restricted to the file days ``days``.
+
+    The day filter reaches the scan; the rows are then spread over the cluster when the scan
+    yields fewer splits than cores, because parsing is the expensive step.
+    """
     df = read_table(spark, folder, "metric_lines", columns)
-    return df.where(F.col("dt").isin(list(days))) if days is not None else df
+    return spread(df.where(F.col("dt").isin(list(days))) if days is not None else df)
 
 
 def decoded_metrics(lines: DataFrame, keep: Sequence[str] = ("rec_id", "file_dt")) -> DataFrame:
@@ -136,35 +140,33 @@ def runs_table(spark: SparkSession, folder: str) -> DataFrame:
 def compare_runs(records: DataFrame, runs: DataFrame, prefix: str = "base_") -> DataFrame:
     """Every requested comparison in one join, each wide row tagged with its ``run_id``.
 
-    ``records`` holds conforming records with the file day in ``file_dt``; ``runs`` holds
-    run_id, curr_dt, base_dt. Each run contributes its current-day rows and base-day rows, tagged
-    with the run; both roles come from one scan and one shuffle on (run_id, app_id), which the
-    two sides of the join reuse.
+    ``records`` holds conforming records with the file day in ``file_dt`` (ideally already
+    materialised, since both sides read it); ``runs`` holds run_id, curr_dt, base_dt. Each side
+    joins the records to the runs by day (runs are broadcast after a size check), and the two
+    sides meet in one shuffled join on (run_id, app_id).
     """
-    run_days = runs.select("run_id", F.explode(F.array(
-        F.struct(F.lit("curr").alias("role"), F.col("curr_dt").alias("day")),
-        F.struct(F.lit("base").alias("role"), F.col("base_dt").alias("day")))).alias("r")
-    ).select("run_id", "r.role", "r.day")
-    run_days = broadcast_if_small(run_days, MAX_BROADCAST_RUNS)
-    tagged = records.join(run_days, records["file_dt"] == run_days["day"], "inner") \
-        .where(F.col("app_id").isNotNull()) \
-        .select("run_id", "role", *METRIC_FIELDS) \
-        .repartition("run_id", "app_id")
-    cur = tagged.where(F.col("role") == "curr").drop("role")
-    bas = tagged.where(F.col("role") == "base").select(
+    run_days = broadcast_if_small(runs.select("run_id", "curr_dt", "base_dt"), MAX_BROADCAST_RUNS)
+    keyed = records.where(F.col("app_id").isNotNull())
+    cur = keyed.join(run_days, keyed["file_dt"] == run_days["curr_dt"]).select("run_id", *METRIC_FIELDS)
+    bas = keyed.join(run_days, keyed["file_dt"] == run_days["base_dt"]).select(
         F.col("run_id").alias("_run"), *[F.col(c).alias(prefix + c) for c in METRIC_FIELDS])
     joined = cur.join(bas, (cur["run_id"] == bas["_run"]) & (cur["app_id"] == bas[prefix + "app_id"]))
     return joined.select("run_id", *METRIC_FIELDS, *[prefix + c for c in METRIC_FIELDS])
 
 
 def compare_many_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Every comparison requested in ``comparison_runs``, in one job, rows tagged by run_id."""
+    """Every comparison requested in ``comparison_runs``, in one job, rows tagged by run_id.
+
+    The records of every day a run needs are decoded once and staged under the work folder;
+    both sides of the comparison read the staged rows.
+    """
     runs = runs_table(spark, folder)
     days = runs.select(F.explode(F.array("curr_dt", "base_dt")).alias("day")).distinct()
     lines = metric_lines(spark, folder, columns=("dt", "json"))
     lines = lines.join(broadcast_if_small(days, MAX_BROADCAST_RUNS), lines["dt"] == days["day"], "left_semi")
-    decoded = decoded_metrics(lines, keep=("file_dt",)).where(F.col("reason").isNull())
-    return compare_runs(decoded, runs)
+    decoded = decoded_metrics(lines, keep=("file_dt",)).where(F.col("reason").isNull()).drop("reason")
+    staged = write_and_read(decoded, new_work_dir(spark, "compare_many_runs"))
+    return compare_runs(staged, runs)
 
 
 WIDE_COLUMNS = (*METRIC_FIELDS, *["base_" + c for c in METRIC_FIELDS])

@@ -25,7 +25,7 @@ from wordsnap.sources.records import (
     parse_array,
     stage_outcomes,
 )
-from wordsnap.sources.tables import read_table
+from wordsnap.sources.tables import read_table, spread
 
 CURRENT_DAY = "0315"
 BASE_DAY = "0308"
@@ -38,7 +38,7 @@ class MissingFirstRecord(ValueError):
 def snapshot_files(spark: SparkSession, folder: str, days: list[str] | None = None) -> DataFrame:
     """Rows of ``snapshot_arrays`` (doc_id, path, dt, body), optionally for some days only."""
     df = read_table(spark, folder, "snapshot_arrays", ["doc_id", "path", "dt", "body"])
-    return df.where(F.col("dt").isin(days)) if days is not None else df
+    return spread(df.where(F.col("dt").isin(days)) if days is not None else df)
 
 
 def split_json_arrays(spark: SparkSession, folder: str) -> DataFrame:
