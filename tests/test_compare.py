@@ -123,3 +123,14 @@ def test_prefix_columns_quotes_odd_names(spark):
     df = spark.createDataFrame([("1", "2")], "`a.b` string, `c d` string")
     assert prefix_columns(df).columns == ["base_a.b", "base_c d"]
     assert prefix_columns(df.select(F.col("`a.b`")), exclude=["a.b"]).columns == ["a.b"]
+
+
+def test_salted_join_gives_the_same_pairs(spark):
+    hot = [("001", str(i), "x", "y", "c") for i in range(40)] + [("001", "dup", "x", "y", "c")] * 3
+    cold = [(f"{i:03d}", "1", "1", "1", "c") for i in range(2, 30)]
+    current = snap(spark, hot + cold)
+    base = snap(spark, [("001", f"b{i}", "1", "1", "b") for i in range(25)] + cold[:10] + [(None, "n", "n", "n", "b")])
+    plain = compare_snapshots(current, base)
+    salted = compare_snapshots(current, base, hot_key_rows=5, buckets=4)
+    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
+    assert salted.count() == 43 * 25 + 10

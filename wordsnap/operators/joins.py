@@ -33,18 +33,56 @@ def prefix_columns(df: DataFrame, prefix: str = "base_", exclude: Sequence[str]
     return df.select(*[F.col(_quote(c)).alias(c if c in exclude else prefix + c) for c in df.columns])
 
 
+# Most hot keys a salted join ships to its tasks.
+MAX_HOT_KEYS = 10_000
+
+
+def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                hot_key_rows: int, buckets: int) -> DataFrame:
+    """Inner equi-join that spreads the rows of hot keys over ``buckets`` tasks.
+
+    A key is hot when either side holds more than ``hot_key_rows`` rows of it (found by one
+    aggregation per side). The hot list travels with the tasks, so it is used only up to
+    ``MAX_HOT_KEYS`` entries; past that the plain join runs instead. A hot
+    key's left rows are dealt to buckets by a hash of the whole row and its right rows are copied
+    to every bucket, so each pairing is still produced exactly once; other keys join as usual.
+    """
+    lk, rk = F.col(_quote(left_key)), F.col(_quote(right_key))
+    heavy = left.groupBy(lk.alias("_k")).count().where(F.col("count") > hot_key_rows).select("_k").unionByName(
+        right.groupBy(rk.alias("_k")).count().where(F.col("count") > hot_key_rows).select("_k")).distinct()
+    hot = [r[0] for r in heavy.limit(MAX_HOT_KEYS + 1).collect()]
+    if not hot or len(hot) > MAX_HOT_KEYS:
+        # No hot key, or so many that none dominates: the plain shuffled join is exact and
+        # adaptive execution still splits any oversized partition.
+        return left.join(right, lk == rk, "inner")
+    is_hot_left = lk.isin(hot)
+    left_salted = left.withColumn(
+        "_salt", F.when(is_hot_left, F.pmod(F.xxhash64(*[F.col(_quote(c)) for c in left.columns]), F.lit(buckets)))
+        .otherwise(F.lit(0)))
+    copies = F.when(rk.isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    right_salted = right.withColumn("_rsalt", F.explode(copies))
+    joined = left_salted.join(right_salted, (lk == rk) & (F.col("_salt") == F.col("_rsalt")), "inner")
+    return joined.drop("_salt", "_rsalt")
+
+
 def compare_snapshots(current: DataFrame, base: DataFrame, key: str = "app_id",
-                      prefix: str = "base_") -> DataFrame:
+                      prefix: str = "base_", hot_key_rows: int | None = None,
+                      buckets: int = 32) -> DataFrame:
     """Inner-join two snapshots on ``key`` into wide rows: current columns, then ``prefix`` twins.
 
     Both sides are read by column name; the base side may list its columns in another order
-    and may carry columns the current side lacks (they are ignored).
+    and may carry columns the current side lacks (they are ignored). With ``hot_key_rows``, keys
+    holding more rows than that on either side are salted over ``buckets`` tasks (see
+    ``salted_join``); otherwise a skewed key is left to adaptive execution's skew-join split.
     """
     names = current.columns
     check_prefix_collisions(names, prefix)
     twins = prefix_columns(base.select(*[_quote(n) for n in names]), prefix)
-    joined = current.where(F.col(_quote(key)).isNotNull()).join(
-        twins, F.col(_quote(key)) == F.col(_quote(prefix + key)), "inner")
+    keyed = current.where(F.col(_quote(key)).isNotNull())
+    if hot_key_rows is not None:
+        joined = salted_join(keyed, twins, key, prefix + key, hot_key_rows, buckets)
+    else:
+        joined = keyed.join(twins, F.col(_quote(key)) == F.col(_quote(prefix + key)), "inner")
     return joined.select(*[_quote(n) for n in names], *[_quote(prefix + n) for n in names])
 
 
