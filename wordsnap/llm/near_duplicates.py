@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordsnap.llm.steps import components, map_groups, staged
+from wordsnap.llm.steps import components, map_groups, staged, without
 from wordsnap.llm.word_hashes import mix, shingle_sets
 from wordsnap.sources.tables import broadcast_if_small
 
@@ -228,8 +228,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
 
 def deduplicate(docs: DataFrame, percent: int = 85) -> DataFrame:
     """The documents of which no group mate has a smaller ``doc_id``, with all their columns."""
-    kept = near_duplicate_groups(docs, percent).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return without(docs, near_duplicate_groups(docs, percent).where("not kept"), "near-duplicates")
 
 
 def near_duplicate_documents(spark, sf_dir: str) -> DataFrame:

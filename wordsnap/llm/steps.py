@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordsnap.session import new_work_dir
+from wordsnap.sources.tables import broadcast_if_small
+
+#: Document ids sent to every executor at most; with more of them, documents are shuffled.
+BROADCAST_IDS = 1_000_000
 
 
 def staged(df: DataFrame, job: str) -> DataFrame:
@@ -23,6 +27,12 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def without(docs: DataFrame, ids: DataFrame, job: str) -> DataFrame:
+    """``docs`` but for those whose ``doc_id`` is in ``ids``, with all their columns."""
+    ids = staged(ids.select("doc_id").distinct(), job)
+    return docs.join(broadcast_if_small(ids, BROADCAST_IDS), "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+
+
 def map_groups(df: DataFrame, key: str, transform: Callable[[pa.Table], pa.Table | None],
                schema: str) -> DataFrame:
     """Apply ``transform`` to the rows of each value of ``key``, many small groups to a task.

@@ -7,10 +7,14 @@ text is a few array operations and memory is bounded by the batch.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
 SHINGLE_WORDS = 5
+#: Bytes of text that array operations take at once.
+CHUNK_BYTES = 1 << 21
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX_A = np.uint64(0xBF58476D1CE4E5B9)
@@ -38,6 +42,17 @@ def utf8_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def in_chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with about ``CHUNK_BYTES`` of text each, and one row at least."""
+    ends = utf8_buffers(batch.column("text"))[1][1:]
+    low = 0
+    while low < batch.num_rows:
+        done = ends[low - 1] if low else 0
+        high = max(low + 1, int(np.searchsorted(ends, done + CHUNK_BYTES)))
+        yield batch.slice(low, high - low)
+        low = high
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and the offsets of each text's words in that array."""
     data, offsets = utf8_buffers(texts)
