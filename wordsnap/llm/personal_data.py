@@ -124,5 +124,5 @@ def personal_data_in_documents(spark, sf_dir: str) -> DataFrame:
     found = find_personal_data(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     names = F.array(*map(F.lit, KINDS))
     joined = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", F.get(names, x["rank"]), x["start"], x["end"])), ",")
-    counts = [F.size(F.filter("known", lambda x, i=i: x["rank"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
-    return found.select("doc_id", *counts, F.sha2(joined(F.col("known")), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+    count = lambda rank: F.size(F.filter("known", lambda x: x["rank"] == rank)).cast("long").alias(f"n_{KINDS[rank]}")
+    return found.select("doc_id", *map(count, range(len(KINDS))), F.sha2(joined(F.col("known")), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
