@@ -131,6 +131,6 @@ def test_salted_join_gives_the_same_pairs(spark):
     current = snap(spark, hot + cold)
     base = snap(spark, [("001", f"b{i}", "1", "1", "b") for i in range(25)] + cold[:10] + [(None, "n", "n", "n", "b")])
     plain = compare_snapshots(current, base)
-    salted = compare_snapshots(current, base, hot_key_rows=5, buckets=4)
+    salted = compare_snapshots(current, base, pairs_per_task=40)
     assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
     assert salted.count() == 43 * 25 + 10

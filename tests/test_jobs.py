@@ -162,9 +162,22 @@ def test_snapshot_and_pair_jobs(spark, folder):
         values = {p["column"]: p["value"] for p in r["pairs"]}
         rows.append((r["record_id"],) + tuple(values.get(n) for n in brute.FIELDS))
     assert bag(S.pairs_to_rows(spark, folder).collect()) == bag(rows)
-    recs = [dict(zip(brute.FIELDS, r[1:])) for r in rows]
-    expected = brute.compare([r for r in recs if r["dt"] == "0315"], [r for r in recs if r["dt"] == "0308"])
-    assert bag(S.compare_pair_records(spark, folder).collect()) == bag(expected)
+    day = {r["record_id"]: r["dt"] for r in table(folder, "pair_records")}
+    sides = [[dict(zip(brute.FIELDS, r[1:])) for r in rows if day[r[0]] == d] for d in ("0315", "0308")]
+    assert bag(S.compare_pair_records(spark, folder).collect()) == bag(brute.compare(*sides))
+
+
+def test_pair_records_belong_to_the_day_of_their_file(spark, tmp_path):
+    pairs = lambda app, dt: [{"column": "app_id", "value": app}, {"column": "dt", "value": dt}]
+    repeated = pairs("001", "0315") + pairs("001", "0315")
+    rows = [(1, "0315", pairs("001", "0314")), (2, "0308", pairs("001", "0308")), (3, "0301", pairs("001", "0315")),
+            (4, "0315", None), (5, "0315", repeated), (6, "0315", [])]
+    schema = "record_id long, dt string, pairs array<struct<column:string,value:string>>"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/pair_records.parquet")
+    compared = S.compare_pair_records(spark, str(tmp_path)).collect()
+    assert [(r.app_id, r.dt, r.base_dt) for r in compared] == [("001", "0314", "0308")]
+    rejected = S.rejected_pair_records(spark, str(tmp_path)).collect()
+    assert bag(rejected) == bag([("0315", "null_list", 1), ("0315", "repeated_column", 1)])
 
 
 def test_store_jobs(spark, folder, decoded):

@@ -115,3 +115,13 @@ def test_pairs_to_rows(spark):
     assert got[3].reason == "null_pairs"
     assert got[4].reason is None and got[4].app_id is None
     assert got[5].reason is None and got[5].dau is None and got[5].app_id is None
+
+
+def test_arrays_above_the_variant_size_limit(spark):
+    """A variant holds at most 128 MiB; a file may be larger as long as its elements are not."""
+    element = F.to_json(F.struct(F.repeat(F.lit("x"), 1_000_000).alias("note")))
+    body = F.concat(F.lit("["), F.array_join(F.array_repeat(element, 140), ","), F.lit("]"))
+    files = spark.range(1).select(body.alias("body"))
+    assert files.select(F.length("body")).first()[0] > 2**27
+    assert files.select(F.size(parse_array("body"))).first()[0] == 140
+    assert files.select(parse_array(F.concat("body", F.lit("]"))).isNull()).first()[0]

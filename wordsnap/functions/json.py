@@ -51,9 +51,15 @@ def parse_object(text: Column | str) -> Column:
 
 
 def parse_array(text: Column | str) -> Column:
-    """Elements of ``text`` as ``array<variant>`` when it is exactly one JSON array, else null."""
-    v = parse_single_value(text)
-    return F.when(variant_kind(v) == "ARRAY", F.try_variant_get(v, "$", "array<variant>"))
+    """Elements of ``text`` as ``array<variant>`` when it is exactly one JSON array, else null.
+
+    Each element becomes a variant of its own, so only an element is bound by the size limit of
+    variants, not the file.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), _col(text), F.lit("\n,[" + _END_MARKER_JSON + "]]")), "array<array<variant>>")
+    marker = F.try_variant_get(F.get(F.get(wrapped, F.lit(1)), F.lit(0)), "$", "string")
+    whole = (F.size(wrapped) == 2) & (marker == F.lit(_END_MARKER))
+    return F.when(F.coalesce(whole, F.lit(False)), F.get(wrapped, F.lit(0)))
 
 
 def as_map(obj: Column) -> Column:

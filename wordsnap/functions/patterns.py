@@ -50,7 +50,7 @@ def glob_regex_column(pattern: Column) -> Column:
 def digits_to_long(value: Column | str) -> Column:
     """A string of ASCII digits that fits a signed 64-bit integer as a long, else null."""
     value = F.col(value) if isinstance(value, str) else value
-    return F.when(value.rlike(r"^[0-9]+$"), value.try_cast("bigint"))
+    return F.when(value.rlike(r"\A[0-9]+\z"), value.try_cast("bigint"))
 
 
 def sample_index(key: Column, seed: int, width: int) -> Column:

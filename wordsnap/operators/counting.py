@@ -58,26 +58,15 @@ def approx_distinct(df: DataFrame, by: Sequence[str], col: str, rsd: float = 0.0
     return df.groupBy(*by).agg(F.approx_count_distinct(col, rsd).cast("double").alias(name))
 
 
-def frequent_items(tokens: DataFrame, col: str, min_share: float, candidate_share: float,
+def frequent_items(tokens: DataFrame, col: str, min_share: float, tracked: int = 1_000_000,
                    name: str = "est_cnt") -> DataFrame:
-    """Values holding at least ``min_share`` of all rows, with their counts, in bounded memory.
+    """Values holding at least ``min_share`` of all rows, with their estimated counts, in one pass.
 
-    A first pass runs Spark's frequent-items sketch (Karp, Schenker and Papadimitriou), whose
-    counters are capped at ``1 / candidate_share`` per task and merged; it returns every value above
-    ``candidate_share`` of the rows, plus possibly some false positives. That candidate list has
-    a proven size bound, so it is shipped to the tasks, and a second pass counts candidates exactly
-    and the total at once. Only candidates at or above ``min_share`` are reported.
+    A frequent-items sketch tracks up to ``tracked`` values and is merged across tasks. Counts are
+    exact while there are no more distinct values than that, and else too high by a few millionths of
+    all rows at most.
     """
-    if not 0 < candidate_share <= min_share:
-        raise ValueError("candidate_share must be in (0, min_share]")
-    found = tokens.stat.freqItems([col], support=candidate_share).collect()[0][0]
-    candidates = [c for c in found if c is not None]
-    if not candidates:
-        return tokens.sparkSession.createDataFrame([], f"{col} string, {name} double")
-    bucket = F.when(F.col(col).isin(candidates), F.col(col))
-    tallies = tokens.groupBy(bucket.alias(col), F.col(col).isin(candidates).alias("_cand")) \
-        .agg(F.count(F.lit(1)).alias("_n"))
-    total = F.sum("_n").over(Window.partitionBy())
-    return (tallies.withColumn("_total", total)
-            .where(F.col("_cand") & (F.col("_n") >= F.lit(min_share) * F.col("_total")))
-            .select(col, F.col("_n").cast("double").alias(name)))
+    wanted = int(1 / min_share) + 1
+    found = tokens.agg(F.expr(f"approx_top_k(`{col}`, {wanted}, {tracked})").alias("top"), F.count(col).alias("_total"))
+    return (found.select("_total", F.inline("top")).where(F.col("count") >= F.lit(min_share) * F.col("_total"))
+            .select(F.col("item").alias(col), F.col("count").cast("double").alias(name)))

@@ -1,9 +1,9 @@
 """Snapshot comparison: put each key's current and base records side by side.
 
 The comparison is an inner equi-join on the key. Keys compare as exact strings, null keys never
-match, and duplicate keys give every pairing (m current x n base rows) as intended. The join is
-left to Catalyst: a broadcast hash join when one side is known to be small, otherwise a shuffled
-sort-merge join whose skewed partitions (a hot app key) adaptive execution splits at run time.
+match, and duplicate keys give every pairing (m current x n base rows) as intended. Adaptive
+execution splits partitions by the bytes they read, which says nothing about the pairs they make, so
+keys are split by their number of pairs here.
 """
 
 from __future__ import annotations
@@ -33,56 +33,53 @@ def prefix_columns(df: DataFrame, prefix: str = "base_", exclude: Sequence[str]
     return df.select(*[F.col(_quote(c)).alias(c if c in exclude else prefix + c) for c in df.columns])
 
 
-# Most hot keys a salted join ships to its tasks.
-MAX_HOT_KEYS = 10_000
+# Pairs of one key that a single task joins; keys with more are split.
+PAIRS_PER_TASK = 1_000_000
 
 
-def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                hot_key_rows: int, buckets: int) -> DataFrame:
-    """Inner equi-join that spreads the rows of hot keys over ``buckets`` tasks.
+def split_join(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str]],
+               pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """Inner equi-join on ``keys`` (left name, right name) that splits keys by their number of pairs.
 
-    A key is hot when either side holds more than ``hot_key_rows`` rows of it (found by one
-    aggregation per side). The hot list travels with the tasks, so it is used only up to
-    ``MAX_HOT_KEYS`` entries; past that the plain join runs instead. A hot
-    key's left rows are dealt to buckets by a hash of the whole row and its right rows are copied
-    to every bucket, so each pairing is still produced exactly once; other keys join as usual.
+    Both sides are counted by key first, which moves one row for each key and task. A key with
+    more than ``pairs_per_task`` pairs is dealt over as many tasks as it needs: its left rows
+    one by one, while its right rows are copied to each. Every pairing is still made exactly once.
+    The counts are joined in, never collected, so there may be any number of such keys. Column names
+    of the two sides must differ, except for keys of the same name, which appear once.
     """
-    lk, rk = F.col(_quote(left_key)), F.col(_quote(right_key))
-    heavy = left.groupBy(lk.alias("_k")).count().where(F.col("count") > hot_key_rows).select("_k").unionByName(
-        right.groupBy(rk.alias("_k")).count().where(F.col("count") > hot_key_rows).select("_k")).distinct()
-    hot = [r[0] for r in heavy.limit(MAX_HOT_KEYS + 1).collect()]
-    if not hot or len(hot) > MAX_HOT_KEYS:
-        # No hot key, or so many that none dominates: the plain shuffled join is exact and
-        # adaptive execution still splits any oversized partition.
-        return left.join(right, lk == rk, "inner")
-    is_hot_left = lk.isin(hot)
-    left_salted = left.withColumn(
-        "_salt", F.when(is_hot_left, F.pmod(F.xxhash64(*[F.col(_quote(c)) for c in left.columns]), F.lit(buckets)))
-        .otherwise(F.lit(0)))
-    copies = F.when(rk.isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    right_salted = right.withColumn("_rsalt", F.explode(copies))
-    joined = left_salted.join(right_salted, (lk == rk) & (F.col("_salt") == F.col("_rsalt")), "inner")
-    return joined.drop("_salt", "_rsalt")
+    names = [f"__key{i}" for i in range(len(keys))]
+
+    def counted(side: DataFrame, columns: list[str], name: str) -> DataFrame:
+        return side.groupBy(*[F.col(_quote(c)).alias(k) for c, k in zip(columns, names)]).agg(F.count("*").alias(name))
+
+    lefts, rights = [k[0] for k in keys], [k[1] for k in keys]
+    tasks = F.ceil(F.col("__l") * F.col("__r") / F.lit(pairs_per_task)).cast("int")
+    splits = (counted(left, lefts, "__l").join(counted(right, rights, "__r"), names)
+              .select(*names, F.least(tasks, F.col("__l").cast("int")).alias("__tasks")).where("__tasks > 1"))
+
+    def keyed(side: DataFrame, columns: list[str]) -> DataFrame:
+        return side.withColumns({k: F.col(_quote(c)) for c, k in zip(columns, names)}).join(splits, names, "left")
+
+    n = F.coalesce("__tasks", F.lit(1))
+    dealt = keyed(left, lefts).withColumn("__part", F.pmod(F.monotonically_increasing_id(), n).cast("int"))
+    copied = keyed(right, rights).withColumn("__part", F.explode(F.sequence(F.lit(0), n - 1)))
+    copied = copied.drop("__tasks", *[r for le, r in keys if le == r])
+    return dealt.drop("__tasks").join(copied, [*names, "__part"]).drop(*names, "__part")
 
 
 def compare_snapshots(current: DataFrame, base: DataFrame, key: str = "app_id",
-                      prefix: str = "base_", hot_key_rows: int | None = None,
-                      buckets: int = 32) -> DataFrame:
+                      prefix: str = "base_", pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """Inner-join two snapshots on ``key`` into wide rows: current columns, then ``prefix`` twins.
 
     Both sides are read by column name; the base side may list its columns in another order
-    and may carry columns the current side lacks (they are ignored). With ``hot_key_rows``, keys
-    holding more rows than that on either side are salted over ``buckets`` tasks (see
-    ``salted_join``); otherwise a skewed key is left to adaptive execution's skew-join split.
+    and may carry columns the current side lacks (they are ignored). Keys with many pairs are split
+    over several tasks (see ``split_join``).
     """
     names = current.columns
     check_prefix_collisions(names, prefix)
     twins = prefix_columns(base.select(*[_quote(n) for n in names]), prefix)
     keyed = current.where(F.col(_quote(key)).isNotNull())
-    if hot_key_rows is not None:
-        joined = salted_join(keyed, twins, key, prefix + key, hot_key_rows, buckets)
-    else:
-        joined = keyed.join(twins, F.col(_quote(key)) == F.col(_quote(prefix + key)), "inner")
+    joined = split_join(keyed, twins, [(key, prefix + key)], pairs_per_task)
     return joined.select(*[_quote(n) for n in names], *[_quote(prefix + n) for n in names])
 
 
@@ -91,7 +88,9 @@ def nested_join(current: DataFrame, base: DataFrame, key: str = "app_id",
     """Inner-join on ``key``, keeping each side whole as a struct column (``lhs``, ``rhs``)."""
     lhs = current.select(F.struct(*[_quote(c) for c in current.columns]).alias(left))
     rhs = base.select(F.struct(*[_quote(c) for c in base.columns]).alias(right))
-    return lhs.join(rhs, lhs[left][key] == rhs[right][key], "inner")
+    keyed = split_join(lhs.withColumn("__left", F.col(left)[key]), rhs.withColumn("__right", F.col(right)[key]),
+                       [("__left", "__right")])
+    return keyed.select(left, right)
 
 
 def flatten_joined(nested: DataFrame, left: str = "lhs", right: str = "rhs",
@@ -115,7 +114,7 @@ def flat_join(current: DataFrame, base: DataFrame, on: Sequence[str], prefix: st
     cur = current
     for c in on:
         cur = cur.where(F.col(_quote(c)).isNotNull())
-    joined = cur.join(twins, on, "inner")
+    joined = split_join(cur, twins, [(c, c) for c in on])
     return joined.select(*[_quote(c) for c in on], *[_quote(c) for c in rest],
                          *[_quote(prefix + c) for c in base_rest])
 

@@ -22,6 +22,7 @@ from wordsnap.operators.joins import (
     flat_join,
     keys_on_one_side,
     nested_join,
+    split_join,
 )
 from wordsnap.operators.rows import (
     add_fields,
@@ -34,7 +35,7 @@ from wordsnap.operators.rows import (
 )
 from wordsnap.session import new_work_dir
 from wordsnap.sources.records import METRIC_FIELDS, decode_objects, stage_outcomes
-from wordsnap.sources.tables import broadcast_if_small, read_table, spread, write_and_read
+from wordsnap.sources.tables import broadcast_if_small, read_table, write_and_read
 
 CURRENT_DAY = "0315"
 BASE_DAY = "0308"
@@ -49,11 +50,10 @@ def metric_lines(spark: SparkSession, folder: str, days: Sequence[str] | None =
                  columns: Sequence[str] = ("rec_id", "source_file", "dt", "json")) -> DataFrame:
     """Rows of ``metric_lines`` (only ``columns``), restricted to the file days ``days``.
 
-    The day filter reaches the scan; the rows are then spread over the cluster when the scan
-    yields fewer splits than cores, because parsing is the expensive step.
+    The day filter reaches the scan.
     """
     df = read_table(spark, folder, "metric_lines", columns)
-    return spread(df.where(F.col("dt").isin(list(days))) if days is not None else df)
+    return df.where(F.col("dt").isin(list(days))) if days is not None else df
 
 
 def decoded_metrics(lines: DataFrame, keep: Sequence[str] = ("rec_id", "file_dt")) -> DataFrame:
@@ -70,8 +70,10 @@ def conforming_records(spark: SparkSession, folder: str, day: str) -> DataFrame:
 
 def sides(spark: SparkSession, folder: str, current_day: str = CURRENT_DAY,
           base_day: str = BASE_DAY) -> tuple[DataFrame, DataFrame]:
-    """Conforming records of the current day and of the base day."""
-    return conforming_records(spark, folder, current_day), conforming_records(spark, folder, base_day)
+    """Conforming records of the current day and of the base day, decoded once for all that reads them."""
+    work = new_work_dir(spark, "sides")
+    return (write_and_read(conforming_records(spark, folder, current_day), f"{work}/current"),
+            write_and_read(conforming_records(spark, folder, base_day), f"{work}/base"))
 
 
 def decode_metric_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,7 +152,7 @@ def compare_runs(records: DataFrame, runs: DataFrame, prefix: str = "base_") ->
     cur = keyed.join(run_days, keyed["file_dt"] == run_days["curr_dt"]).select("run_id", *METRIC_FIELDS)
     bas = keyed.join(run_days, keyed["file_dt"] == run_days["base_dt"]).select(
         F.col("run_id").alias("_run"), *[F.col(c).alias(prefix + c) for c in METRIC_FIELDS])
-    joined = cur.join(bas, (cur["run_id"] == bas["_run"]) & (cur["app_id"] == bas[prefix + "app_id"]))
+    joined = split_join(cur, bas, [("run_id", "_run"), ("app_id", prefix + "app_id")])
     return joined.select("run_id", *METRIC_FIELDS, *[prefix + c for c in METRIC_FIELDS])
 
 

@@ -8,7 +8,7 @@ an object), and every element must hold each schema key as a JSON string.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordsnap.functions.json import MALFORMED, variant_kind
@@ -25,7 +25,7 @@ from wordsnap.sources.records import (
     parse_array,
     stage_outcomes,
 )
-from wordsnap.sources.tables import read_table, spread
+from wordsnap.sources.tables import read_table
 
 CURRENT_DAY = "0315"
 BASE_DAY = "0308"
@@ -38,7 +38,7 @@ class MissingFirstRecord(ValueError):
 def snapshot_files(spark: SparkSession, folder: str, days: list[str] | None = None) -> DataFrame:
     """Rows of ``snapshot_arrays`` (doc_id, path, dt, body), optionally for some days only."""
     df = read_table(spark, folder, "snapshot_arrays", ["doc_id", "path", "dt", "body"])
-    return spread(df.where(F.col("dt").isin(days)) if days is not None else df)
+    return df.where(F.col("dt").isin(days)) if days is not None else df
 
 
 def split_json_arrays(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,19 +139,27 @@ def pairs_to_rows(spark: SparkSession, folder: str) -> DataFrame:
     return accepted.select("record_id", *METRIC_FIELDS)
 
 
-def decoded_pair_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted column/value records as rows of the five fields (no side tables)."""
-    records = read_table(spark, folder, "pair_records", ["record_id", "pairs"])
-    return decode_pairs(records).where(F.col("reason").isNull()).select(*METRIC_FIELDS)
+def decoded_pair_records(spark: SparkSession, folder: str, day: str) -> DataFrame:
+    """Accepted column/value records of a day's files as rows of the five fields (no side tables)."""
+    records = read_table(spark, folder, "pair_records", ["record_id", "dt", "pairs"]).where(F.col("dt") == day)
+    return decode_pairs(records.drop("dt")).where(F.col("reason").isNull()).select(*METRIC_FIELDS)
 
 
 def compare_pair_records(spark: SparkSession, folder: str, current_day: str = CURRENT_DAY,
                          base_day: str = BASE_DAY) -> DataFrame:
     """Compare snapshots delivered as column/value pairs: decode, then join on app_id.
 
-    A record belongs to the day named by its own decoded ``dt`` field.
+    A record belongs to the day of the table's ``dt`` column; its own ``dt`` field may differ.
     """
-    rows = decoded_pair_records(spark, folder)
-    current = rows.where(F.col("dt") == current_day)
-    base = rows.where(F.col("dt") == base_day)
-    return join_snapshots(current, base)
+    return join_snapshots(decoded_pair_records(spark, folder, current_day), decoded_pair_records(spark, folder, base_day))
+
+
+def rejected_pair_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Column/value records that cannot be decoded, by day and reason: dt, reason, n_records."""
+    def is_repeated(name: str) -> Column:
+        return F.size(F.filter("pairs", lambda pair: pair["column"] == name)) > 1
+
+    repeated = F.greatest(*map(is_repeated, METRIC_FIELDS))
+    reason = F.when(F.col("pairs").isNull(), "null_list").when(repeated, "repeated_column")
+    records = read_table(spark, folder, "pair_records", ["dt", "pairs"]).select("dt", reason.alias("reason"))
+    return records.where(F.col("reason").isNotNull()).groupBy("dt", "reason").agg(F.count("*").alias("n_records"))

@@ -18,7 +18,7 @@ from wordsnap.operators.merge import create_count_table, merge_counts, read_coun
 from wordsnap.plans.metric_jobs import decoded_metrics, metric_lines
 from wordsnap.session import new_work_dir
 from wordsnap.sources.records import METRIC_FIELDS, parse_array, stage_outcomes
-from wordsnap.sources.tables import broadcast_if_small, read_table, spread, write_and_read
+from wordsnap.sources.tables import broadcast_if_small, read_table, write_and_read
 from wordsnap.sources.text import read_text_lines, write_text_lines
 
 DEFAULT_INPUT = "corpus/en/collected_works.txt"
@@ -51,7 +51,7 @@ def run_word_count_job(spark: SparkSession, folder: str, output_path: str | None
     previous = sc.getLocalProperty("spark.job.description")
     sc.setJobDescription(operator or DEFAULT_OPERATOR)
     try:
-        write_text_lines(format_counts(count_words(spread(lines.select("line")))), output_path)
+        write_text_lines(format_counts(count_words(lines.select("line"))), output_path)
     finally:
         sc.setJobDescription(previous)
     return read_text_lines(spark, output_path)
@@ -110,13 +110,13 @@ def run_word_count_requests(spark: SparkSession, folder: str, output_root: str)
     valid = checked.where(F.col("reason").isNull()).select("request_id", "output_path", "operator")
     wanted = matches.join(valid.select("request_id"), "request_id", "left_semi")
     wanted_files = wanted.select("file_name").distinct()
-    per_file = count_words(spread(lines.join(wanted_files, "file_name", "left_semi")), by=["file_name"])
+    per_file = count_words(lines.join(wanted_files, "file_name", "left_semi"), by=["file_name"])
     counts = per_file.join(wanted, "file_name").groupBy("request_id", "word").agg(F.sum("cnt").alias("cnt"))
     result = write_and_read(counts.join(valid, "request_id"), f"{output_root}/_counts")
     for (path,) in valid.select("output_path").distinct().collect():
         lines = result.where(F.col("output_path") == path).select(
             "request_id", F.format_string("%s: %d", "word", "cnt").alias("value"))
-        lines.write.mode("overwrite").partitionBy("request_id").text(f"{output_root}/{path}")
+        lines.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("request_id").text(f"{output_root}/{path}")
     return result.select("request_id", "operator", "word", "cnt")
 
 
@@ -138,8 +138,8 @@ def merge_word_counts(spark: SparkSession, folder: str, cutoff: dt.datetime = ME
     lines = read_table(spark, folder, "text_lines", ["line", "ingested_at"])
     before = lines.where(F.col("ingested_at") < F.lit(cutoff))
     after = lines.where(F.col("ingested_at") >= F.lit(cutoff))
-    create_count_table(count_words(spread(before)), path, f"ingested_at<{cutoff.isoformat()}")
-    increment = count_words(spread(after))
+    create_count_table(count_words(before), path, f"ingested_at<{cutoff.isoformat()}")
+    increment = count_words(after)
     increment_id = f"ingested_at>={cutoff.isoformat()}"
     merge_counts(path, increment, increment_id)
     merge_counts(path, increment, increment_id)
@@ -181,14 +181,14 @@ def write_snapshot_arrays_from(snapshots: DataFrame, out: str) -> None:
     Each element is an object with exactly the five fields as strings. A day's rows go to one
     task, which streams them as lines of one array: '[' before the first, ',' before the rest.
     """
-    obj = F.to_json(F.struct(*[F.col(c) for c in METRIC_FIELDS]))
+    obj = F.to_json(F.struct(*[F.col(c) for c in METRIC_FIELDS]), {"ignoreNullFields": "false"})
     by_day = Window.partitionBy("dt").orderBy("app_id")
     numbered = snapshots.repartition("dt").select(
         "dt", obj.alias("obj"), F.row_number().over(by_day).alias("rn"),
         F.count(F.lit(1)).over(Window.partitionBy("dt")).alias("n"))
     text = F.concat(F.when(F.col("rn") == 1, F.lit("[")).otherwise(F.lit(",")), F.col("obj"),
                     F.when(F.col("rn") == F.col("n"), F.lit("]")).otherwise(F.lit("")))
-    numbered.select("dt", text.alias("value")).write.mode("overwrite").partitionBy("dt").text(out)
+    numbered.select("dt", text.alias("value")).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("dt").text(out)
 
 
 def read_snapshot_arrays(spark: SparkSession, out: str) -> DataFrame:

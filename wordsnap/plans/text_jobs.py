@@ -18,13 +18,13 @@ from wordsnap.operators.counting import (
     top_k,
     word_count as count_words,
 )
-from wordsnap.sources.tables import read_table, spread
+from wordsnap.sources.tables import read_table
 from wordsnap.sources.text import document_lines
 
 
 def text_lines(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    """The ``text_lines`` table, reading only ``columns``, spread over the cluster."""
-    return spread(read_table(spark, folder, "text_lines", columns or None))
+    """The ``text_lines`` table, reading only ``columns``."""
+    return read_table(spark, folder, "text_lines", columns or None)
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,12 +127,12 @@ def approx_distinct_words_per_file(spark: SparkSession, folder: str) -> DataFram
 def approx_frequent_words(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens holding at least 0.1% of all tokens, with their counts: word, est_cnt."""
     tokens = explode_tokens(text_lines(spark, folder, "line"))
-    return frequent_items(tokens, "word", min_share=0.001, candidate_share=0.0005)
+    return frequent_items(tokens, "word", min_share=0.001)
 
 
 def word_count_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts over the ``documents`` corpus, each text split into lines first."""
-    docs = spread(read_table(spark, folder, "documents", ["doc_id", "text"]))
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
     return count_words(document_lines(docs))
 
 

@@ -14,19 +14,6 @@ def read_table(spark: SparkSession, folder: str, name: str,
     return df.select(*columns) if columns else df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when the scan yields fewer splits than there are cores.
-
-    A large input arrives as many files and splits, and is left alone. A handful of unsplittable
-    files (one row group each) would otherwise leave one task to tokenize everything, so those
-    rows are dealt round-robin over the default parallelism before the expensive step.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as parquet at ``path`` and return a DataFrame reading it back.
 
