@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordsnap.llm.spans import WORD, with_columns_last
@@ -108,7 +108,7 @@ def mix_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int =
     """
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
     order = F.xxhash64(F.lit(seed), "doc_id")
-    sized = with_columns_last(docs, {"size": size, "_order": order, "_part": F.pmod(order, F.lit(PARTS)).cast("int")})
+    sized = with_columns_last(docs, {"size": size, "_order": order, "_part": F.pmod(order, F.lit(PARTS)).cast("int"), "_key": _source_key()})
     counts = staged(sized.groupBy("source", "size", "_part").agg(F.count("*").alias("_n")), "mixture")
     lengths = counts.groupBy("source", "size").agg(F.sum("_n").alias("n"))
     sizes = lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
@@ -128,15 +128,21 @@ def mix_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int =
         Window.unboundedPreceding, -1)), F.lit(0))
     picks = _same_source(counts.withColumn("_before", before), chosen, "size").withColumn(
         "_quota", F.coalesce(F.col("_chosen"), F.lit(0)) - F.col("_before"))
-    picks = _same_source(picks.select("source", "size", "_part", "_quota"), budgets)
-    planned = _same_source(sized, staged(picks, "mixture"), "size", "_part")
-    rank = F.row_number().over(Window.partitionBy("source", "size", "_part").orderBy("_order", "doc_id"))
+    picks = _same_source(picks.select("source", "size", "_part", "_quota"), budgets).withColumn("_key", _source_key()).drop("source")
+    # The join deals the texts out by the columns that the ranks need too, so they move once.
+    planned = sized.join(staged(picks, "mixture"), ["_key", "size", "_part"])
+    rank = F.row_number().over(Window.partitionBy("_key", "size", "_part").orderBy("_order", "doc_id"))
     planned = planned.withColumn("times", F.col("_passes") + (rank <= F.col("_quota")).cast("long"))
     own = [c for c in docs.columns if c.lower() not in ("size", "source_size", "target", "times", "taken")]
     return planned.select(*(F.col(f"`{c}`") for c in own), "size", "source_size", "target", "times",
                           (F.col("size") * F.col("times")).alias("taken"))
 
 
+def _source_key() -> Column:
+    """The source as a string that is never null."""
+    return F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
+
+
 def _same_source(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
     """Left join on ``source``, where null equals null, and on ``keys``."""
     right = right.withColumnsRenamed({c: f"_right_{c}" for c in ("source", *keys)})
