@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
 from wordsnap.operators.merge import create_count_table, merge_counts, read_count_table, upsert_latest
 from wordsnap.plans.store_jobs import SNAPSHOT_SCHEMA, merge_metric_batch, read_snapshot_table
 from wordsnap.streaming.jobs import (
+    METRIC_LINES_SCHEMA,
     TEXT_LINES_SCHEMA,
     file_stream,
+    published_comparison,
     published_counts,
     published_window_counts,
+    start_snapshot_compare,
     start_windowed_word_count,
     start_word_count,
 )
@@ -88,3 +92,22 @@ def test_windowed_word_count_counts_late_lines(spark, scratch):
     start_windowed_word_count(file_stream(spark, inbox, TEXT_LINES_SCHEMA, 1), table, ckpt).awaitTermination()
     got = {(r.window_start.hour, r.word): r.cnt for r in published_window_counts(spark, table).collect()}
     assert got == {(10, "x"): 2, (10, "y"): 1, (11, "x"): 1}
+
+
+def test_streaming_comparison_pairs_late_records(spark, scratch):
+    # Metric records made up for the test; the base day's second one arrives after a restart.
+    t = dt.datetime(2026, 3, 16)
+
+    def line(rec_id, day, app, dau):
+        fields = {"app_id": app, "order_num": "1", "dau": dau, "deal_user_cnt": "1", "dt": day}
+        return rec_id, "f", day, rec_id, json.dumps(fields), t
+
+    def run(rows):
+        spark.createDataFrame(rows, METRIC_LINES_SCHEMA).write.mode("append").parquet(scratch + "/in")
+        stream = file_stream(spark, scratch + "/in", METRIC_LINES_SCHEMA)
+        start_snapshot_compare(stream, scratch + "/table", scratch + "/ckpt", "0315", "0308").awaitTermination()
+        return sorted((r.app_id, r.dau, r.base_dau) for r in published_comparison(spark, scratch + "/table").collect())
+
+    assert run([line(1, "0315", "001", "5"), line(2, "0315", "001", "5"), line(3, "0315", "002", "6")]) == []
+    assert run([line(4, "0308", "001", "7"), line(5, "0308", "003", "7")]) == [("001", "5", "7")] * 2
+    assert run([line(6, "0308", "001", "8")]) == [("001", "5", "7")] * 2 + [("001", "5", "8")] * 2

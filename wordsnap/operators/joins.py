@@ -67,19 +67,38 @@ def split_join(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str]
     return dealt.drop("__tasks").join(copied, [*names, "__part"]).drop(*names, "__part")
 
 
+def dealt_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, parts: int) -> DataFrame:
+    """Inner equi-join that deals every key over ``parts`` tasks, without counting anything first.
+
+    This is the form for streams, whose keys cannot be counted ahead. A left row goes to the part
+    that its own hash names, so a replayed batch deals it alike; right rows are copied to every part.
+    """
+    dealt = left.withColumn("__part", F.pmod(F.xxhash64(*[F.col(_quote(c)) for c in left.columns]), F.lit(parts)))
+    copied = right.withColumn("__part_of", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint"))))
+    same = (F.col(_quote(left_key)) == F.col(_quote(right_key))) & (F.col("__part") == F.col("__part_of"))
+    return dealt.join(copied, same).drop("__part", "__part_of")
+
+
+#: Tasks over which a stream's keys are dealt. The state holds so many copies of each base record.
+STREAM_PARTS = 4
+
+
 def compare_snapshots(current: DataFrame, base: DataFrame, key: str = "app_id",
                       prefix: str = "base_", pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """Inner-join two snapshots on ``key`` into wide rows: current columns, then ``prefix`` twins.
 
     Both sides are read by column name; the base side may list its columns in another order
     and may carry columns the current side lacks (they are ignored). Keys with many pairs are split
-    over several tasks (see ``split_join``).
+    over several tasks (see ``split_join``, and ``dealt_join`` for streams).
     """
     names = current.columns
     check_prefix_collisions(names, prefix)
     twins = prefix_columns(base.select(*[_quote(n) for n in names]), prefix)
     keyed = current.where(F.col(_quote(key)).isNotNull())
-    joined = split_join(keyed, twins, [(key, prefix + key)], pairs_per_task)
+    if current.isStreaming or base.isStreaming:
+        joined = dealt_join(keyed, twins, key, prefix + key, STREAM_PARTS)
+    else:
+        joined = split_join(keyed, twins, [(key, prefix + key)], pairs_per_task)
     return joined.select(*[_quote(n) for n in names], *[_quote(prefix + n) for n in names])
 
 

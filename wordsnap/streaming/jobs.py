@@ -127,6 +127,7 @@ def start_snapshot_compare(records: DataFrame, table: str, checkpoint: str, curr
                   available_now)
 
 
-def published_rows(spark: SparkSession, table: str) -> DataFrame:
-    """Every row an append-mode job has published, without its batch id."""
-    return spark.read.parquet(table).drop("batch_id")
+def published_comparison(spark: SparkSession, table: str, prefix: str = "base_") -> DataFrame:
+    """Every row that the snapshot comparison has published; none if no pair has met yet."""
+    fields = [*METRIC_FIELDS, *[prefix + c for c in METRIC_FIELDS]]
+    return spark.read.schema(", ".join(f"{c} string" for c in fields)).parquet(table)
