@@ -25,6 +25,7 @@ from wordsnap.operators.rows import (
     strip_where,
     union_all,
 )
+from wordsnap.plans.metric_jobs import compare_snapshot_lines
 
 FIELDS = "app_id string, order_num string, dau string, deal_user_cnt string, dt string"
 
@@ -134,3 +135,18 @@ def test_salted_join_gives_the_same_pairs(spark):
     salted = compare_snapshots(current, base, pairs_per_task=40)
     assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
     assert salted.count() == 43 * 25 + 10
+
+
+def test_formula_gives_null_beyond_64_bits(spark):
+    big = "9223372036854775807"
+    df = spark.createDataFrame([("a", big, "1"), ("b", "2", "3"), ("c", "x", "3")], "k string, p string, q string")
+    total = derive_and_filter(df, "z = p + q", None, numeric=["p", "q"])
+    assert total.schema["z"].dataType.simpleString() == "bigint"
+    assert {r.k: r.z for r in total.collect()} == {"a": None, "b": 5, "c": None}
+    assert [r.k for r in derive_and_filter(df, None, "p + q > 5", numeric=["p", "q"]).collect()] == ["a"]
+
+
+def test_comparing_days_without_rows_gives_none(spark, scratch):
+    empty = spark.createDataFrame([], "rec_id long, source_file string, dt string, json string")
+    empty.write.parquet(scratch + "/metric_lines.parquet")
+    assert compare_snapshot_lines(spark, scratch).collect() == []

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import shutil
 
 from pyspark.sql import functions as F
 
 from wordsnap.operators.merge import create_count_table, merge_counts, read_count_table, upsert_latest
-from wordsnap.plans.store_jobs import SNAPSHOT_SCHEMA, merge_metric_batch, read_snapshot_table
+from wordsnap.plans.store_jobs import SNAPSHOT_SCHEMA, day_partition, merge_metric_batch, read_snapshot_table
 from wordsnap.streaming.jobs import (
     METRIC_LINES_SCHEMA,
     TEXT_LINES_SCHEMA,
@@ -34,6 +35,29 @@ def test_merge_counts_adds_inserts_and_is_idempotent(spark, scratch):
     assert dict(read_count_table(spark, path).collect()) == {"a": 5, "b": 1, "c": 4}
 
 
+def test_a_merge_stopped_half_way_leaves_the_counts(spark, scratch):
+    path = scratch + "/counts"
+    create_count_table(counts(spark, [("a", 2)]), path, "first")
+    merge_counts(path, counts(spark, [("a", 3)]), "second")
+    # What a third merge leaves when it is stopped between removing the older slot and filling it.
+    shutil.rmtree(path + "/slot=0")
+    assert dict(read_count_table(spark, path).collect()) == {"a": 5}
+    assert merge_counts(path, counts(spark, [("a", 1)]), "third")
+    assert not merge_counts(path, counts(spark, [("a", 3)]), "second")
+    assert dict(read_count_table(spark, path).collect()) == {"a": 6}
+
+
+def test_an_older_record_never_replaces_a_newer_one_of_an_odd_day(spark, scratch):
+    t = dt.datetime(2026, 3, 1)
+    args = dict(key=["dt", "app_id"], order=["loaded_at", "rec_id"], values=["order_num", "dau", "deal_user_cnt"],
+                partition=day_partition(F.col("dt")))
+    for rec_id in (2, 1):
+        rows = [(day, "001", "1", "1", "1", rec_id, t + dt.timedelta(hours=rec_id)) for day in ("", "March/1", "0301", "0301\n")]
+        upsert_latest(scratch + "/table", spark.createDataFrame(rows, SNAPSHOT_SCHEMA), **args)
+    got = {(r.dt, r.rec_id) for r in read_snapshot_table(spark, scratch + "/table").collect()}
+    assert got == {("", 2), ("March/1", 2), ("0301", 2), ("0301\n", 2)}
+
+
 def test_upsert_any_batch_split_gives_the_same_table(spark, scratch):
     t = dt.datetime(2026, 3, 1)
     rows = [("0301", "001", "1", "1", "1", 1, t), ("0301", "001", "2", "2", "2", 2, t + dt.timedelta(hours=1)),
@@ -41,7 +65,7 @@ def test_upsert_any_batch_split_gives_the_same_table(spark, scratch):
             ("0302", "001", "5", "5", "5", 5, t)]
     df = spark.createDataFrame(rows, SNAPSHOT_SCHEMA)
     args = dict(key=["dt", "app_id"], order=["loaded_at", "rec_id"], values=["order_num", "dau", "deal_user_cnt"],
-                partition="dt")
+                partition=day_partition(F.col("dt")))
     upsert_latest(scratch + "/one", df, **args)
     upsert_latest(scratch + "/split", df.where(F.col("rec_id") >= 3), **args)
     upsert_latest(scratch + "/split", df.where(F.col("rec_id") < 3), **args)
@@ -60,6 +84,7 @@ def test_merge_metric_batch_quarantines(spark, scratch):
             (3, "0301", '{"app_id":"003"', t)]
     batch = spark.createDataFrame(rows, "rec_id bigint, dt string, json string, loaded_at timestamp_ntz")
     merge_metric_batch(spark, scratch + "/snap", batch)
+    merge_metric_batch(spark, scratch + "/snap", batch)
     assert [r.app_id for r in read_snapshot_table(spark, scratch + "/snap").collect()] == ["001"]
     rejected = spark.read.parquet(scratch + "/snap_rejected").collect()
     assert sorted((r.rec_id, r.reason) for r in rejected) == [(2, "not_string"), (3, "malformed")]

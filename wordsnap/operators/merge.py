@@ -6,14 +6,15 @@ swaps the affected partitions in with a dynamic partition overwrite. Readers of
 partitions are never disturbed.
 
 Additive merges must not be applied twice, so the word-count table keeps the ids of the
-increments it has absorbed in the same partition as the counts: both change in one commit.
+increments it has absorbed beside the counts: both change in one commit. The table has two slots
+in turn, and a merge replaces the older one: stopped half-way, it leaves the last version whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
@@ -21,8 +22,7 @@ from pyspark.sql.utils import AnalysisException
 from wordsnap.session import new_work_dir
 from wordsnap.sources.tables import write_and_read
 
-# The word-count table is one partition, so counts and the applied-increment log swap together.
-_COUNT_PARTITION = "live"
+_COUNT_SCHEMA = "word string, cnt bigint, increment_id string, version bigint, slot int"
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -30,7 +30,8 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
      .partitionBy(*partition_by).parquet(path))
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was stored there yet."""
     # An explicit schema keeps partition values such as '0301' as strings; inference would
     # turn them into numbers.
     try:
@@ -41,25 +42,37 @@ def _read_or_none(spark: SparkSession, path: str, schema: StructType) -> DataFra
         raise
 
 
+def _store_counts(counts: DataFrame, increments: DataFrame, path: str, version: int) -> None:
+    """Write counts (word, cnt) and the ids of the increments in them as one version of the table."""
+    rows = counts.select("word", F.col("cnt").cast("bigint").alias("cnt")).unionByName(
+        increments.select("increment_id"), allowMissingColumns=True)
+    rows = rows.withColumns({"version": F.lit(version).cast("bigint"), "slot": F.lit(version % 2)})
+    staged = write_and_read(rows, new_work_dir(counts.sparkSession, "count_table_stage"))
+    _overwrite_partitions(staged, path, ["slot"])
+
+
+def _latest_counts(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
+    """The rows of the newest version of a count table, and its number."""
+    table = spark.read.schema(_COUNT_SCHEMA).parquet(path)
+    version = table.agg(F.max("version")).first()[0]
+    return table.where((F.col("slot") == version % 2) & (F.col("version") == version)), version
+
+
 def create_count_table(counts: DataFrame, path: str, increment_id: str) -> None:
-    """Store word counts (word, cnt) as a table that records ``increment_id`` as applied."""
+    """Store word counts (word, cnt) as a table that records only ``increment_id`` as applied.
+
+    A table that is already there stays readable until these counts take its place.
+    """
     spark = counts.sparkSession
-    rows = counts.select("word", F.col("cnt").cast("bigint").alias("cnt"),
-                         F.lit(None).cast("string").alias("increment_id"))
-    marker = spark.createDataFrame([(None, None, increment_id)], "word string, cnt bigint, increment_id string")
-    table = rows.unionByName(marker).withColumn("part", F.lit(_COUNT_PARTITION))
-    _overwrite_partitions(table, path, ["part"])
+    stored = read_or_none(spark, path, StructType.fromDDL(_COUNT_SCHEMA))
+    last = None if stored is None else stored.agg(F.max("version")).first()[0]
+    first = spark.createDataFrame([(increment_id,)], "increment_id string")
+    _store_counts(counts, first, path, 0 if last is None else last + 1)
 
 
 def read_count_table(spark: SparkSession, path: str) -> DataFrame:
     """The counts of a stored word-count table: word, cnt."""
-    table = spark.read.parquet(path)
-    return table.where(F.col("increment_id").isNull()).select("word", "cnt")
-
-
-def applied_increments(spark: SparkSession, path: str) -> DataFrame:
-    """Ids of the increments a stored word-count table has absorbed."""
-    return spark.read.parquet(path).where(F.col("increment_id").isNotNull()).select("increment_id")
+    return _latest_counts(spark, path)[0].where(F.col("increment_id").isNull()).select("word", "cnt")
 
 
 def merge_counts(path: str, increment: DataFrame, increment_id: str) -> bool:
@@ -69,20 +82,15 @@ def merge_counts(path: str, increment: DataFrame, increment_id: str) -> bool:
     in the same commit, so repeating or restarting the merge of one increment is a no-op.
     """
     spark = increment.sparkSession
-    table = spark.read.parquet(path)
+    table, version = _latest_counts(spark, path)
     if table.where(F.col("increment_id") == increment_id).limit(1).count():
         return False
     old = table.where(F.col("increment_id").isNull()).select("word", "cnt")
     merged = old.unionByName(increment.select("word", F.col("cnt").cast("bigint").alias("cnt"))) \
         .groupBy("word").agg(F.sum("cnt").alias("cnt"))
-    markers = table.where(F.col("increment_id").isNotNull()).select("increment_id").unionByName(
+    applied = table.where(F.col("increment_id").isNotNull()).select("increment_id").unionByName(
         spark.createDataFrame([(increment_id,)], "increment_id string"))
-    rows = merged.select("word", "cnt", F.lit(None).cast("string").alias("increment_id")).unionByName(
-        markers.select(F.lit(None).cast("string").alias("word"), F.lit(None).cast("bigint").alias("cnt"),
-                       "increment_id"))
-    staged = write_and_read(rows.withColumn("part", F.lit(_COUNT_PARTITION)),
-                            new_work_dir(spark, "merge_counts_stage"))
-    _overwrite_partitions(staged, path, ["part"])
+    _store_counts(merged, applied, path, version + 1)
     return True
 
 
@@ -94,21 +102,21 @@ def latest_per_key(records: DataFrame, key: Sequence[str], order: Sequence[str],
 
 
 def upsert_latest(path: str, batch: DataFrame, key: Sequence[str], order: Sequence[str],
-                  values: Sequence[str], partition: str) -> None:
+                  values: Sequence[str], partition: Column) -> None:
     """Merge a batch into a table keyed by ``key`` where the greatest ``order`` wins.
 
-    Only the ``partition`` values present in the batch are read, merged and replaced; keys
-    whose winner is unchanged keep their row, so re-merging a batch leaves the table as it was.
+    ``partition`` gives a row's partition, a string, from its key. It is stored as ``part`` beside
+    the key, which stays as it is, nulls and empty strings included. It must have a bounded number of
+    values: only those in the batch are read, merged and replaced. Keys whose winner is unchanged
+    keep their row, so re-merging a batch leaves the table as it was.
     """
     spark = batch.sparkSession
     columns = [*key, *values, *order]
-    winners = latest_per_key(batch, key, order, values).select(*columns)
-    staged_batch = write_and_read(winners, new_work_dir(spark, "upsert_batch"))
-    days = [r[0] for r in staged_batch.select(partition).distinct().collect()]
-    existing = _read_or_none(spark, path, staged_batch.schema)
-    merged = staged_batch
-    if existing is not None and days:
-        old = existing.where(F.col(partition).isin(days)).select(*columns)
-        merged = latest_per_key(old.unionByName(staged_batch), key, order, values).select(*columns)
-    staged = write_and_read(merged, new_work_dir(spark, "upsert_stage"))
-    _overwrite_partitions(staged, path, [partition])
+    winners = latest_per_key(batch, key, order, values).select(*columns, partition.alias("part"))
+    merged = write_and_read(winners, new_work_dir(spark, "upsert_batch"))
+    existing = read_or_none(spark, path, merged.schema)
+    if existing is not None:
+        parts = [r[0] for r in merged.select("part").distinct().collect()]
+        both = existing.where(F.col("part").isin(parts)).unionByName(merged)
+        merged = write_and_read(latest_per_key(both, ["part", *key], order, values), new_work_dir(spark, "upsert_stage"))
+    _overwrite_partitions(merged, path, ["part"])

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, DecimalType, StructType
 
 from wordsnap.functions.patterns import digits_to_long, sample_index
 
@@ -69,8 +69,12 @@ def derive_and_filter(df: DataFrame, formula: str | None, predicate: str | None,
     Both are Spark SQL expressions over the wide row. The fields are strings, so the columns in
     ``numeric`` are read as numbers (digits only, else null) inside both expressions; a
     comparison with a null number is not true, so such rows are dropped by the predicate.
+
+    Both calculate with more digits than 64 bits hold. A whole result of the formula is a long, or
+    null if it does not fit one; a fraction is a double.
     """
     with_nums = as_numbers(df, numeric, suffix)
+    with_nums = with_nums.withColumns({n + suffix: F.col(n + suffix).cast("decimal(20,0)") for n in numeric})
 
     def numeric_sql(expression: str) -> str:
         for n in sorted(numeric, key=len, reverse=True):
@@ -81,6 +85,9 @@ def derive_and_filter(df: DataFrame, formula: str | None, predicate: str | None,
     if formula:
         name, expression = split_formula(formula)
         out = out.withColumn(name, F.expr(numeric_sql(expression)))
+        made = out.schema[name].dataType
+        if isinstance(made, DecimalType):
+            out = out.withColumn(name, F.col(name).cast("double") if made.scale else F.col(name).try_cast("bigint"))
     if predicate:
         out = out.where(F.coalesce(F.expr(numeric_sql(strip_where(predicate))), F.lit(False)))
     return out.drop(*[n + suffix for n in numeric])

@@ -139,6 +139,15 @@ def runs_table(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "comparison_runs", ["run_id", "curr_dt", "base_dt"])
 
 
+def run_sides(records: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``run_id`` and the five fields of each run's current records, and of its base records."""
+    run_days = broadcast_if_small(runs.select("run_id", "curr_dt", "base_dt"), MAX_BROADCAST_RUNS)
+    keyed = records.where(F.col("app_id").isNotNull())
+    current, base = (keyed.join(run_days, keyed["file_dt"] == run_days[day]).select("run_id", *METRIC_FIELDS)
+                     for day in ("curr_dt", "base_dt"))
+    return current, base
+
+
 def compare_runs(records: DataFrame, runs: DataFrame, prefix: str = "base_") -> DataFrame:
     """Every requested comparison in one join, each wide row tagged with its ``run_id``.
 
@@ -147,28 +156,25 @@ def compare_runs(records: DataFrame, runs: DataFrame, prefix: str = "base_") ->
     joins the records to the runs by day (runs are broadcast after a size check), and the two
     sides meet in one shuffled join on (run_id, app_id).
     """
-    run_days = broadcast_if_small(runs.select("run_id", "curr_dt", "base_dt"), MAX_BROADCAST_RUNS)
-    keyed = records.where(F.col("app_id").isNotNull())
-    cur = keyed.join(run_days, keyed["file_dt"] == run_days["curr_dt"]).select("run_id", *METRIC_FIELDS)
-    bas = keyed.join(run_days, keyed["file_dt"] == run_days["base_dt"]).select(
-        F.col("run_id").alias("_run"), *[F.col(c).alias(prefix + c) for c in METRIC_FIELDS])
+    cur, bas = run_sides(records, runs)
+    bas = bas.select(F.col("run_id").alias("_run"), *[F.col(c).alias(prefix + c) for c in METRIC_FIELDS])
     joined = split_join(cur, bas, [("run_id", "_run"), ("app_id", prefix + "app_id")])
     return joined.select("run_id", *METRIC_FIELDS, *[prefix + c for c in METRIC_FIELDS])
 
 
-def compare_many_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Every comparison requested in ``comparison_runs``, in one job, rows tagged by run_id.
-
-    The records of every day a run needs are decoded once and staged under the work folder;
-    both sides of the comparison read the staged rows.
-    """
-    runs = runs_table(spark, folder)
+def run_records(spark: SparkSession, folder: str, runs: DataFrame) -> DataFrame:
+    """Conforming records of every day that a run needs, decoded once and staged: both sides read them."""
     days = runs.select(F.explode(F.array("curr_dt", "base_dt")).alias("day")).distinct()
     lines = metric_lines(spark, folder, columns=("dt", "json"))
     lines = lines.join(broadcast_if_small(days, MAX_BROADCAST_RUNS), lines["dt"] == days["day"], "left_semi")
     decoded = decoded_metrics(lines, keep=("file_dt",)).where(F.col("reason").isNull()).drop("reason")
-    staged = write_and_read(decoded, new_work_dir(spark, "compare_many_runs"))
-    return compare_runs(staged, runs)
+    return write_and_read(decoded, new_work_dir(spark, "run_records"))
+
+
+def compare_many_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every comparison requested in ``comparison_runs``, in one job, rows tagged by run_id."""
+    runs = runs_table(spark, folder)
+    return compare_runs(run_records(spark, folder, runs), runs)
 
 
 WIDE_COLUMNS = (*METRIC_FIELDS, *["base_" + c for c in METRIC_FIELDS])
@@ -184,9 +190,17 @@ def sample_field_per_row(spark: SparkSession, folder: str) -> DataFrame:
 def last_sample_per_run(spark: SparkSession, folder: str) -> DataFrame:
     """Per run, the sampled field of its last compared row, reported as 'run# index: value'.
 
-    The last row has the greatest app_id, ties broken by the greatest sampled value.
+    The last row has the greatest app_id, ties broken by the greatest sampled value. An app's rows
+    all sample the same field, so each side is reduced to the greatest value of every field per run
+    and app before the two meet: no pairs are built.
     """
-    sampled = sample_field(compare_many_runs(spark, folder), "app_id", SAMPLE_SEED, WIDE_COLUMNS)
+    runs = runs_table(spark, folder)
+    current, base = run_sides(run_records(spark, folder, runs), runs)
+    rest = [c for c in METRIC_FIELDS if c != "app_id"]
+    current = current.groupBy("run_id", "app_id").agg(*[F.max(c).alias(c) for c in rest])
+    base = base.groupBy("run_id", "app_id").agg(*[F.max(c).alias("base_" + c) for c in rest])
+    greatest = current.join(base, ["run_id", "app_id"]).withColumn("base_app_id", F.col("app_id"))
+    sampled = sample_field(greatest, "app_id", SAMPLE_SEED, WIDE_COLUMNS)
     last = last_per_group(sampled, ["run_id"], ["app_id", "field_value"], ["field_index"])
     return last.select("run_id", "field_index", "field_value",
                        report(F.col("run_id"), "# ", F.col("field_index"), ": ", F.col("field_value"))

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordsnap.functions.patterns import glob_filter, glob_regex_column
 from wordsnap.operators.counting import format_counts, word_count as count_words
-from wordsnap.operators.merge import create_count_table, merge_counts, read_count_table, upsert_latest
+from wordsnap.operators.merge import create_count_table, merge_counts, read_count_table, read_or_none, upsert_latest
 from wordsnap.plans.metric_jobs import decoded_metrics, metric_lines
 from wordsnap.session import new_work_dir
 from wordsnap.sources.records import METRIC_FIELDS, parse_array, stage_outcomes
@@ -131,39 +131,42 @@ MERGE_CUTOFF = dt.datetime(2026, 3, 16)
 def merge_word_counts(spark: SparkSession, folder: str, cutoff: dt.datetime = MERGE_CUTOFF) -> DataFrame:
     """Stored counts of the lines ingested before ``cutoff``, then the later lines merged in.
 
-    The increment is applied twice; the second application finds its id recorded and does
-    nothing. Returns the table's counts (word, cnt).
+    Returns the table's counts (word, cnt).
     """
     path = new_work_dir(spark, "merge_word_counts") + "/table"
     lines = read_table(spark, folder, "text_lines", ["line", "ingested_at"])
     before = lines.where(F.col("ingested_at") < F.lit(cutoff))
     after = lines.where(F.col("ingested_at") >= F.lit(cutoff))
     create_count_table(count_words(before), path, f"ingested_at<{cutoff.isoformat()}")
-    increment = count_words(after)
-    increment_id = f"ingested_at>={cutoff.isoformat()}"
-    merge_counts(path, increment, increment_id)
-    merge_counts(path, increment, increment_id)
+    merge_counts(path, count_words(after), f"ingested_at>={cutoff.isoformat()}")
     return read_count_table(spark, path)
 
 
 def read_snapshot_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored snapshot table (one row per record day and app), partitioned by ``dt``."""
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
+    """The stored snapshot table: one row per record day and app."""
+    return spark.read.schema(SNAPSHOT_SCHEMA + ", part string").parquet(path).drop("part")
+
+
+def day_partition(day: Column) -> Column:
+    """The partition of a record day: one for each MMDD, and one for all that is not such a day."""
+    return F.when(day.rlike(r"\A[0-9]{4}\z"), F.concat(F.lit("day-"), day)).otherwise(F.lit("other"))
 
 
 def merge_metric_batch(spark: SparkSession, table_path: str, batch: DataFrame) -> None:
     """Upsert a batch of metric lines into the snapshot table; latest ``loaded_at`` wins.
 
     Ties on loaded_at go to the greatest rec_id. Non-conforming rows are quarantined with rec_id
-    and reason next to the table, under ``_rejected``.
+    and reason next to the table, under ``_rejected``, each once however often it is delivered.
     """
     decoded = decoded_metrics(batch, keep=("rec_id", "file_dt", "loaded_at", "json"))
     decoded = decoded.withColumn("json", F.when(F.col("reason").isNotNull(), F.col("json")))
     accepted, rejected = stage_outcomes(decoded, new_work_dir(spark, "upsert_decode"))
-    rejected.select("rec_id", "file_dt", "json", "reason").write.mode("append").parquet(
-        table_path.rstrip("/") + "_rejected")
+    quarantine = table_path.rstrip("/") + "_rejected"
+    rejected = rejected.select("rec_id", "file_dt", "json", "reason").distinct()
+    stored = read_or_none(spark, quarantine, rejected.schema)
+    (rejected if stored is None else rejected.subtract(stored)).write.mode("append").parquet(quarantine)
     upsert_latest(table_path, accepted, key=["dt", "app_id"], order=["loaded_at", "rec_id"],
-                  values=["order_num", "dau", "deal_user_cnt"], partition="dt")
+                  values=["order_num", "dau", "deal_user_cnt"], partition=day_partition(F.col("dt")))
 
 
 def upsert_daily_snapshots(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,11 +93,6 @@ def invalid_arrays(arrays: DataFrame, body: str = "body", keep: Sequence[str] =
     return parsed.where(F.col("_elements").isNull()).select(*keep, F.lit(MALFORMED).alias("reason"))
 
 
-def element_json(element: Column) -> Column:
-    """An element variant rendered back to JSON text."""
-    return F.to_json(element)
-
-
 def first_records(arrays: DataFrame, group: str = "dt", order: str = "doc_id",
                   body: str = "body") -> DataFrame:
     """Per group, the key list of element 0 of the lowest-``order`` body starting with an object.

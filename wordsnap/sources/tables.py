@@ -18,13 +18,13 @@ def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     """Write ``df`` as parquet at ``path`` and return a DataFrame reading it back.
 
     Used to materialise a result once when it feeds several outputs, and as a lineage cut that
-    survives lost executors (unlike a local checkpoint).
+    survives lost executors (unlike a local checkpoint). An empty result reads back as no rows.
     """
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:

@@ -130,4 +130,4 @@ def start_snapshot_compare(records: DataFrame, table: str, checkpoint: str, curr
 def published_comparison(spark: SparkSession, table: str, prefix: str = "base_") -> DataFrame:
     """Every row that the snapshot comparison has published; none if no pair has met yet."""
     fields = [*METRIC_FIELDS, *[prefix + c for c in METRIC_FIELDS]]
-    return spark.read.schema(", ".join(f"{c} string" for c in fields)).parquet(table)
+    return spark.read.schema(", ".join(f"{c} string" for c in fields)).parquet(table).select(*fields)
