@@ -52,10 +52,15 @@ def top_k(counts: DataFrame, k: int, order: Sequence[Column], rank: str = "rank"
     return best.withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def approx_distinct(df: DataFrame, by: Sequence[str], col: str, rsd: float = 0.01,
+def approx_distinct(df: DataFrame, by: Sequence[str], col: str, log_buckets: int = 14,
                     name: str = "est_distinct") -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``col`` values per group, with relative std dev ``rsd``."""
-    return df.groupBy(*by).agg(F.approx_count_distinct(col, rsd).cast("double").alias(name))
+    """HyperLogLog estimate of distinct ``col`` values per group, with ``2**log_buckets`` buckets.
+
+    The relative standard deviation is 0.8% at 14. The sketch lists the values of a small group
+    instead of hashing them to buckets, so that small counts are exact but for rare collisions.
+    """
+    sketch = F.hll_sketch_agg(col, log_buckets)
+    return df.groupBy(*by).agg(F.hll_sketch_estimate(sketch).cast("double").alias(name))
 
 
 def frequent_items(tokens: DataFrame, col: str, min_share: float, tracked: int = 1_000_000,

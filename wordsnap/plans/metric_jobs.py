@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordsnap.functions.patterns import digits_to_long
@@ -76,16 +76,16 @@ def sides(spark: SparkSession, folder: str, current_day: str = CURRENT_DAY,
             write_and_read(conforming_records(spark, folder, base_day), f"{work}/base"))
 
 
-def decode_metric_records(spark: SparkSession, folder: str) -> DataFrame:
+def decode_metric_records(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Every conforming row decoded (rec_id, file_dt, five fields); the rest quarantined.
 
-    Rejected rows go, with rec_id, raw json and reason, to the quarantine table under the session
-    work folder; every input row is either returned or quarantined.
+    Rejected rows replace the Parquet table at ``quarantine``, with rec_id, source file, raw json and
+    reason; every input row is either returned or rejected.
     """
     lines = metric_lines(spark, folder)
     decoded = decoded_metrics(lines, keep=("rec_id", "file_dt", "source_file", "json"))
     decoded = decoded.withColumn("json", F.when(F.col("reason").isNotNull(), F.col("json")))
-    accepted, _ = stage_outcomes(decoded, new_work_dir(spark, "decode_metric_records"))
+    accepted, _ = stage_outcomes(decoded, new_work_dir(spark, "decode_metric_records"), quarantine=quarantine)
     return accepted.select("rec_id", "file_dt", *METRIC_FIELDS)
 
 
@@ -99,7 +99,6 @@ def decode_errors_by_reason(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_files"))
 
 
-
 def duplicate_snapshot_keys(spark: SparkSession, folder: str) -> DataFrame:
     """(file day, app) keys delivered more than once, with distinct ids and value combinations."""
     decoded = decoded_metrics(metric_lines(spark, folder, columns=("rec_id", "dt", "json")))
@@ -113,15 +112,15 @@ def duplicate_snapshot_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compare_snapshot_lines(spark: SparkSession, folder: str, current_day: str = CURRENT_DAY,
-                           base_day: str = BASE_DAY) -> DataFrame:
+                           base_day: str = BASE_DAY, quarantine: str | None = None) -> DataFrame:
     """Current day against base day, joined on app_id into wide rows with ``base_`` twins.
 
-    Both days are decoded in one pass; rejected lines are quarantined with their reason.
+    Both days are decoded in one pass; rejected lines and their reasons replace the table at ``quarantine``.
     """
     lines = metric_lines(spark, folder, [current_day, base_day])
     decoded = decoded_metrics(lines, keep=("rec_id", "file_dt", "source_file", "json"))
     decoded = decoded.withColumn("json", F.when(F.col("reason").isNotNull(), F.col("json")))
-    accepted, _ = stage_outcomes(decoded, new_work_dir(spark, "compare_snapshot_lines"))
+    accepted, _ = stage_outcomes(decoded, new_work_dir(spark, "compare_snapshot_lines"), quarantine=quarantine)
     current = accepted.where(F.col("file_dt") == current_day).select(*METRIC_FIELDS)
     base = accepted.where(F.col("file_dt") == base_day).select(*METRIC_FIELDS)
     return compare_snapshots(current, base)
@@ -207,6 +206,30 @@ def last_sample_per_run(spark: SparkSession, folder: str) -> DataFrame:
                        .alias("report"))
 
 
+def top_movers_per_run(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Per requested comparison, the ``k`` apps whose daily active users changed most.
+
+    Returns run_id, rank, app_id, dau, base_dau, change. An app's record of a day (the record's own
+    ``dt``) is the one loaded last, then that with the greatest rec_id; apps without a number on either
+    day are left out. Ties in the size of the change go by app_id.
+    """
+    lines = metric_lines(spark, folder, columns=("rec_id", "dt", "json", "loaded_at"))
+    records = decoded_metrics(lines, keep=("rec_id", "loaded_at")).where(F.col("reason").isNull())
+    latest = last_per_group(records, ["dt", "app_id"], ["loaded_at", "rec_id"], ["dau"])
+    users = latest.select("dt", "app_id", digits_to_long("dau").alias("dau")).where(F.col("dau").isNotNull())
+    users = write_and_read(users, new_work_dir(spark, "top_movers_per_run"))
+    runs = broadcast_if_small(runs_table(spark, folder), MAX_BROADCAST_RUNS)
+    current = users.join(runs, users["dt"] == runs["curr_dt"]).select("run_id", "base_dt", "app_id", "dau")
+    base = users.select(F.col("dt").alias("base_dt"), "app_id", F.col("dau").alias("base_dau"))
+    moved = current.join(base, ["base_dt", "app_id"]).withColumn("change", F.col("dau") - F.col("base_dau"))
+    order = Window.partitionBy("run_id").orderBy(F.abs("change").desc(), "app_id")
+    ranked = moved.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("run_id", "rank", "app_id", "dau", "base_dau", "change")
+
+
+NUMERIC_COLUMNS = ("order_num", "dau", "deal_user_cnt", "base_order_num", "base_dau", "base_deal_user_cnt")
+
+
 def compare_with_formula_filter(spark: SparkSession, folder: str,
                                 formula: str = "z = order_num + base_order_num",
                                 predicate: str = "dau >= base_dau") -> DataFrame:
@@ -214,8 +237,7 @@ def compare_with_formula_filter(spark: SparkSession, folder: str,
 
     Metrics are read as numbers (ASCII digits fitting 64 bits, else null) inside both expressions.
     """
-    numeric = ["order_num", "dau", "deal_user_cnt", "base_order_num", "base_dau", "base_deal_user_cnt"]
-    return derive_and_filter(compared_rows(spark, folder), formula, predicate, numeric=numeric)
+    return derive_and_filter(compared_rows(spark, folder), formula, predicate, numeric=NUMERIC_COLUMNS)
 
 
 def metric_deltas(spark: SparkSession, folder: str) -> DataFrame:

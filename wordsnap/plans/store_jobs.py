@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordsnap.functions.patterns import glob_filter, glob_regex_column
 from wordsnap.operators.counting import format_counts, word_count as count_words
 from wordsnap.operators.merge import create_count_table, merge_counts, read_count_table, read_or_none, upsert_latest
-from wordsnap.plans.metric_jobs import decoded_metrics, metric_lines
+from wordsnap.plans.metric_jobs import BASE_DAY, CURRENT_DAY, decoded_metrics, metric_lines
+from wordsnap.plans.snapshot_jobs import compare_array_files
 from wordsnap.session import new_work_dir
 from wordsnap.sources.records import METRIC_FIELDS, parse_array, stage_outcomes
 from wordsnap.sources.tables import broadcast_if_small, read_table, write_and_read
@@ -24,6 +26,11 @@ from wordsnap.sources.text import read_text_lines, write_text_lines
 DEFAULT_INPUT = "corpus/en/collected_works.txt"
 DEFAULT_OPERATOR = "Operator"
 MAX_BROADCAST_REQUESTS = 100_000
+#: File names sent to every executor at most, to pick the lines of requested files.
+MAX_BROADCAST_FILES = 1_000_000
+
+#: What stands before the day in the folder name of a stored snapshot file.
+DAY_LABEL = "day-"
 
 SNAPSHOT_SCHEMA = ("dt string, app_id string, order_num string, dau string, deal_user_cnt string, "
                    "rec_id bigint, loaded_at timestamp_ntz")
@@ -47,6 +54,32 @@ def run_word_count_job(spark: SparkSession, folder: str, output_path: str | None
         glob_filter(F.col("file_name"), pattern))
     if not lines.limit(1).count():
         raise NoMatchingInput(f"no file matches {pattern!r}")
+    return write_counts(lines, output_path, operator)
+
+
+def count_text_files(spark: SparkSession, input_path: str, output_path: str | None,
+                     operator: str | None = None) -> DataFrame:
+    """Count the tokens of the text files at ``input_path`` and write 'word: count' lines.
+
+    ``input_path`` is a file, folder or pattern of any file system that Spark reads. Lines end at LF,
+    CRLF or CR, ``.gz`` files are unpacked and a byte-order mark at a file's start is dropped. Fails
+    before reading when ``output_path`` is missing, and when no file matches. The output folder is
+    replaced whole. Returns the written lines read back (column ``line``).
+    """
+    if not output_path:
+        raise ValueError("an output path is required")
+    try:
+        lines = read_text_lines(spark, input_path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise NoMatchingInput(f"no file matches {input_path!r}") from error
+        raise
+    return write_counts(lines, output_path, operator)
+
+
+def write_counts(lines: DataFrame, output_path: str, operator: str | None = None) -> DataFrame:
+    """Write the 'word: count' lines of ``lines``, the job labelled by ``operator``, and read them back."""
+    spark = lines.sparkSession
     sc = spark.sparkContext
     previous = sc.getLocalProperty("spark.job.description")
     sc.setJobDescription(operator or DEFAULT_OPERATOR)
@@ -109,7 +142,7 @@ def run_word_count_requests(spark: SparkSession, folder: str, output_root: str)
     checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{output_root}/_rejected")
     valid = checked.where(F.col("reason").isNull()).select("request_id", "output_path", "operator")
     wanted = matches.join(valid.select("request_id"), "request_id", "left_semi")
-    wanted_files = wanted.select("file_name").distinct()
+    wanted_files = broadcast_if_small(wanted.select("file_name").distinct(), MAX_BROADCAST_FILES)
     per_file = count_words(lines.join(wanted_files, "file_name", "left_semi"), by=["file_name"])
     counts = per_file.join(wanted, "file_name").groupBy("request_id", "word").agg(F.sum("cnt").alias("cnt"))
     result = write_and_read(counts.join(valid, "request_id"), f"{output_root}/_counts")
@@ -179,7 +212,7 @@ def upsert_daily_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_snapshot_arrays_from(snapshots: DataFrame, out: str) -> None:
-    """Write one JSON array file per day (``{out}/dt=MMDD/``), replacing the folder whole.
+    """Write one JSON array file per day (``{out}/day=day-MMDD/``), replacing the folder whole.
 
     Each element is an object with exactly the five fields as strings. A day's rows go to one
     task, which streams them as lines of one array: '[' before the first, ',' before the rest.
@@ -191,18 +224,42 @@ def write_snapshot_arrays_from(snapshots: DataFrame, out: str) -> None:
         F.count(F.lit(1)).over(Window.partitionBy("dt")).alias("n"))
     text = F.concat(F.when(F.col("rn") == 1, F.lit("[")).otherwise(F.lit(",")), F.col("obj"),
                     F.when(F.col("rn") == F.col("n"), F.lit("]")).otherwise(F.lit("")))
-    numbered.select("dt", text.alias("value")).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("dt").text(out)
+    # The label keeps an empty day apart from a null one, which a folder name alone cannot.
+    files = numbered.select(F.concat(F.lit(DAY_LABEL), "dt").alias("day"), text.alias("value"))
+    files.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").text(out)
 
 
-def read_snapshot_arrays(spark: SparkSession, out: str) -> DataFrame:
-    """Files written by ``write_snapshot_arrays_from``: one row per file, dt and its element list."""
-    files = spark.read.schema("value string, dt string").text(out, wholetext=True)
-    return files.select("dt", parse_array("value").alias("elements"))
+def stored_array_files(spark: SparkSession, out: str) -> DataFrame:
+    """Files written by ``write_snapshot_arrays_from``, one row each: doc_id and path (both the path), dt, body."""
+    files = spark.read.schema("value string, day string").text(out, wholetext=True)
+    path, day = F.col("_metadata.file_path"), F.substring("day", len(DAY_LABEL) + 1, 2**31 - 1)
+    return files.select(path.alias("doc_id"), path.alias("path"), "day", day.alias("dt"), F.col("value").alias("body"))
 
 
 def write_snapshot_arrays(spark: SparkSession, folder: str) -> DataFrame:
     """The merged snapshot table written back as one JSON array file per day; dt, n_records."""
     out = new_work_dir(spark, "write_snapshot_arrays") + "/snapshots"
     write_snapshot_arrays_from(upsert_daily_snapshots(spark, folder), out)
-    files = read_snapshot_arrays(spark, out)
-    return files.groupBy("dt").agg(F.sum(F.size("elements")).cast("bigint").alias("n_records"))
+    files = stored_array_files(spark, out)
+    return files.groupBy("dt").agg(F.sum(F.size(parse_array("body"))).cast("bigint").alias("n_records"))
+
+
+def compare_stored_days(spark: SparkSession, out: str, current_day: str = CURRENT_DAY, base_day: str = BASE_DAY,
+                        formula: str | None = None, predicate: str | None = None,
+                        quarantine: str | None = None) -> DataFrame:
+    """Compare two days of the files in ``out``, as ``write_snapshot_arrays_from`` leaves them.
+
+    Only the two days' files are read. ``formula``, ``predicate`` and ``quarantine`` are those of
+    ``compare_array_files``; a day without a file gives no rows.
+    """
+    files = stored_array_files(spark, out).where(F.col("day").isin(DAY_LABEL + current_day, DAY_LABEL + base_day))
+    return compare_array_files(files, current_day, base_day, names=METRIC_FIELDS, formula=formula,
+                               predicate=predicate, quarantine=quarantine)
+
+
+def compare_stored_snapshots(spark: SparkSession, folder: str, formula: str | None = "z = order_num + base_order_num",
+                             predicate: str | None = "dau >= base_dau") -> DataFrame:
+    """From deliveries to a comparison: merge the records, store each day as a file, compare two files."""
+    out = new_work_dir(spark, "compare_stored_snapshots") + "/snapshots"
+    write_snapshot_arrays_from(upsert_daily_snapshots(spark, folder), out)
+    return compare_stored_days(spark, out, formula=formula, predicate=predicate)

@@ -18,7 +18,8 @@ from wordsnap.operators.counting import (
     top_k,
     word_count as count_words,
 )
-from wordsnap.sources.tables import read_table
+from wordsnap.session import new_work_dir
+from wordsnap.sources.tables import read_table, write_and_read
 from wordsnap.sources.text import document_lines
 
 
@@ -117,6 +118,31 @@ FROM text_lines WHERE line IS NOT NULL GROUP BY line
 """
 
 
+def word_weights_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    """What sets each file apart: file_name, word, cnt, n_files, weight.
+
+    ``weight`` is ``cnt * ln(N / n_files)``, where ``n_files`` of the ``N`` files with words hold the
+    word. Words are ASCII word runs. The counts per file are written once, since the number of files,
+    the files per word and the result all read them.
+    """
+    counts = count_words(text_lines(spark, folder, "file_name", "line"), tokenizer=word_tokens, by=["file_name"])
+    counts = write_and_read(counts, new_work_dir(spark, "word_weights_per_file"))
+    n_files = counts.select("file_name").distinct().count()
+    spread = counts.groupBy("word").agg(F.count("*").alias("n_files"))
+    weight = F.col("cnt") * F.log(F.lit(float(n_files)) / F.col("n_files"))
+    return counts.join(spread, "word").select("file_name", "word", "cnt", "n_files", weight.alias("weight"))
+
+
+WORD_WEIGHTS_PER_FILE_SQL = """
+WITH toks AS (SELECT file_name, unnest(regexp_extract_all(line, '\\w+')) AS word FROM text_lines),
+counts AS (SELECT file_name, word, count(*) AS cnt FROM toks GROUP BY ALL),
+spread AS (SELECT word, count(*) AS n_files FROM counts GROUP BY word)
+SELECT file_name, word, cnt, n_files,
+       cnt * ln((SELECT count(DISTINCT file_name) FROM counts)::DOUBLE / n_files) AS weight
+FROM counts JOIN spread USING (word)
+"""
+
+
 def approx_distinct_words_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """HyperLogLog estimate of each file's vocabulary (ASCII word runs): file_name, est_distinct."""
     tokens = explode_tokens(text_lines(spark, folder, "file_name", "line"), keep=["file_name"],

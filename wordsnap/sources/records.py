@@ -65,16 +65,20 @@ def decode_objects(df: DataFrame, text: str, names: Sequence[str], keep: Sequenc
     return decoded
 
 
-def stage_outcomes(df: DataFrame, path: str, reason: str = "reason") -> tuple[DataFrame, DataFrame]:
+def stage_outcomes(df: DataFrame, path: str, reason: str = "reason",
+                   quarantine: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Write decoded rows once, split by outcome, and return (accepted, rejected) readers.
 
-    One pass over the input serves both the accepted rows and the quarantine table, which lives at
-    ``{path}/outcome=rejected``; readers of either side prune the other partition.
+    One pass over the input serves both the accepted rows and the rejected ones; readers of either
+    side prune the other partition. With ``quarantine``, the rejected rows and their reasons also
+    replace the Parquet table at that path.
     """
     outcome = F.when(F.col(reason).isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
     staged = write_and_read(df.withColumn("outcome", outcome), path, ["outcome"])
     accepted = staged.where(F.col("outcome") == "accepted").drop("outcome", reason)
     rejected = staged.where(F.col("outcome") == "rejected").drop("outcome")
+    if quarantine:
+        rejected.write.mode("overwrite").parquet(quarantine)
     return accepted, rejected
 
 
@@ -87,6 +91,36 @@ def array_elements(arrays: DataFrame, body: str = "body", keep: Sequence[str] =
     return arrays.select(*keep, F.posexplode(parse_array(body)).alias("pos", "element"))
 
 
+def parsed_elements(arrays: DataFrame, keep: Sequence[str] = ("dt", "doc_id"), body: str = "body") -> DataFrame:
+    """One row per element of each JSON array: ``keep``, ``malformed``, ``pos`` and ``fields``.
+
+    ``fields`` maps the keys of an object to ``kind`` (the JSON type) and ``value`` (of strings only);
+    it is null for elements that are no object. A body that is not one valid JSON array gives one row,
+    with ``malformed`` true and no ``pos``; an empty array gives none.
+    """
+    parsed = fenced(arrays, keep, _elements=parse_array(body))
+    items = parsed.select(*keep, F.col("_elements").isNull().alias("malformed"),
+                          F.posexplode_outer("_elements").alias("pos", "_element"))
+    items = items.where(F.col("malformed") | F.col("pos").isNotNull())
+    held = F.when(variant_kind(F.col("_element")) == "OBJECT", F.col("_element"))
+
+    def typed(_, value):
+        kind = F.schema_of_variant(value)
+        return F.struct(kind.alias("kind"), F.when(kind == "STRING", F.try_variant_get(value, "$", "string")).alias("value"))
+
+    return items.select(*keep, "malformed", "pos", F.transform_values(as_map(held), typed).alias("fields"))
+
+
+def day_schemas(elements: DataFrame) -> DataFrame:
+    """Per ``dt``, the sorted keys (``names``) of the day's first record, from ``parsed_elements``.
+
+    That is element 0 of the smallest ``doc_id`` whose array starts with an object. Days without one
+    have no row.
+    """
+    heads = elements.where((F.col("pos") == 0) & F.col("fields").isNotNull())
+    return heads.groupBy("dt").agg(F.min_by(F.array_sort(F.map_keys("fields")), "doc_id").alias("names"))
+
+
 def invalid_arrays(arrays: DataFrame, body: str = "body", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The rows whose body is not exactly one JSON array, with reason ``malformed``."""
     parsed = fenced(arrays, keep, _elements=parse_array(body))

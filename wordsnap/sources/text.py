@@ -13,7 +13,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Lines end at LF, CRLF or CR; blank lines are kept; ``.gz`` files are decompressed.
     """
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return spark.read.text(path).select(F.col("value").alias("line"))
 
 
 def write_text_lines(df: DataFrame, path: str, column: str = "line") -> None:
