@@ -43,6 +43,24 @@ def test_rules_and_odd_texts(spark):
         assert (got[i].n_words, len(got[i].phrase_at)) == phrases(text)[:2]
 
 
+def test_short_names_in_running_text(spark):
+    cases = {
+        "Licensed under CC BY-NC 4.0.": {"cc-by-nc"},
+        "Photos are released under CC BY 4.0": {"cc-by"},
+        "shared as CC-BY-SA-3.0, see there": {"cc-by-sa"},
+        "CC BY-NC-ND": {"cc-by-nc-nd"}, "data: CC0 1.0": {"cc0"},
+        "This program is GPLv3+.": {"gpl"}, "under GPL-2.0-only": {"gpl"}, "GNU GPL": {"gpl"},
+        "linked with LGPL 2.1 code": {"lgpl"}, "AGPLv3": {"agpl"}, "Files under MPL 2.0": {"mpl"}, "MPLv2": {"mpl"},
+        "It is Apache 2.0": {"apache"}, "distributed under the Apache-2.0 license": {"apache"},
+        "Released under MIT or Apache 2.0": {"mit", "apache"}, "available under the terms of the MPL": {"mpl"},
+        "released under a CC BY license": {"cc-by"},
+        "Apache 2.4 serves the page": set(), "The Apache people": set(), "in cc by mail": set(), "mit dem MPL": set(),
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    got = {r.doc_id: {x.label for x in r.detections} for r in detect_licenses(docs).collect()}
+    assert {text: got[i] for i, text in enumerate(cases)} == cases
+
+
 def test_every_rule_has_its_keyword_in_its_pattern():
     rules = signature_rules()
     assert len(rules) > 200

@@ -1,7 +1,7 @@
 """License detection by ordered signature rules.
 
-A rule is a regular expression over the words of a text, with a keyword that must occur before the
-expression is tried. Rules are ordered: where the place of one lies within the place of another, the
+A rule is a regular expression over the words of a text, with a keyword that must begin one of them
+before the expression is tried. Rules are ordered: where the place of one lies within the place of another, the
 one that comes first wins, so "lesser general public license" is not also a plain GPL.
 """
 
@@ -19,7 +19,7 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Phrases that are counted wherever they stand, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: Texts without any of these parts, in any case, hold no license statement that a rule knows.
+#: Texts without any of these parts, in any case, and without a short name hold no license statement that a rule knows.
 GATE = ("licen", "rights", "domain", "redistribut", "permission", "altered", "bsd", "wtfpl", "creative")
 
 #: Licenses: label, keyword, and how running text names them. A version number may follow if "V"
@@ -72,15 +72,39 @@ NAMES = [
     ("cc0", "creative", "creative commons (?:cc0|zero) V"),
     ("cc", "creative", "creative commons licen[cs]e"),
 ]
+#: Short names in running text: label, keyword and pattern, whether they stand for a license without
+#: a version too, and which version. "GPLv3" is one word, "GPL 3.0" and "GPL-3.0" are three.
+SHORT_NAMES = [
+    ("agpl", "agpl", "(?:gnu )?agpl", True, "[0-9]"),
+    ("lgpl", "lgpl", "(?:gnu )?lgpl", True, "[0-9]"),
+    ("gpl", "gpl", "(?:gnu )?gpl", True, "[0-9]"),
+    ("gfdl", "gfdl", "(?:gnu )?gfdl", True, "[0-9]"),
+    ("eupl", "eupl", "eupl", True, "[0-9]"),
+    ("cddl", "cddl", "cddl", True, "[0-9]"),
+    ("mpl", "mpl", "mpl", False, "[0-9]"),
+    ("epl", "epl", "epl", False, "[12]"),
+    ("apache", "apache", "apache", False, "(?:2(?! [1-9])|1 [01])"),
+    ("cc-by-nc-nd", "cc", "cc by nc nd", True, "[0-9]"),
+    ("cc-by-nc-sa", "cc", "cc by nc sa", True, "[0-9]"),
+    ("cc-by-nc", "cc", "cc by nc", True, "[0-9]"),
+    ("cc-by-nd", "cc", "cc by nd", True, "[0-9]"),
+    ("cc-by-sa", "cc", "cc by sa", True, "[0-9]"),
+    ("cc-by", "cc", "cc by", False, "[0-9]"),
+    ("cc0", "cc0", "cc0", True, "[0-9]"),
+]
+#: Short names that are also common words or other names, and count only where a statement puts them.
+STATED_NAMES = [("mit", "mit"), ("isc", "isc"), ("zlib", "zlib"), ("bsd", "bsd"), ("0bsd", "0bsd")]
+UNDER = "under (?:the |an? )?(?:terms of )?(?:the |an? )?"
 #: How statements put a name: pattern around it, and how sure they make its license.
 STATEMENTS = [
-    ("(?:licensed|released|distributed|available|published) under (?:the )?(?:terms of )?(?:the )?{}", 1.0),
+    ("(?:licen[cs]ed|released|distributed|available|published) " + UNDER + "{}", 1.0),
     ("subject to (?:the )?(?:terms of )?(?:the )?{}", 0.9),
     ("see the {}", 0.7),
     ("{}", 0.6),
 ]
 #: Version numbers, whose dot has become a blank.
 VERSION = "(?: (?:version |v ?)?[0-9](?: [0-9])?(?: or (?:any )?later(?: version)?| only)?)?"
+SHORT_VERSION = VERSION.replace("(?: (?:version |v ?)?[0-9]", "(?: ?(?:version |v ?)?{}")
 #: Short identifiers in "SPDX-License-Identifier" lines, and sentences of the license texts themselves.
 IDENTIFIERS = ["agpl", "lgpl", "gpl", "mpl", "epl", "eupl", "cddl", "apache", "mit", "isc", "zlib", "unlicense", "0bsd",
                "bsd 4 clause", "bsd 3 clause", "bsd 2 clause", "cc0", "cc by nc nd", "cc by nc sa", "cc by nc", "cc by nd",
@@ -98,6 +122,23 @@ SENTENCES = [
 ]
 
 
+def short_name_rules(statement: str, weight: float) -> list[tuple[str, str, str, float]]:
+    """The rules of short names in one kind of statement; a bare name may need its version."""
+    stated = weight == 1.0
+    rules = []
+    for label, word, name, alone, number in SHORT_NAMES:
+        version = SHORT_VERSION.replace("{}", number)
+        rules.append((label, word, statement.format(name + (version if alone or weight >= 0.9 else version[:-1])), weight))
+    return rules + [(label, word, statement.format(word), weight) for label, word in STATED_NAMES if stated]
+
+
+def short_name_gate() -> str:
+    """An expression that finds any short name in a lower-cased text."""
+    names = "|".join(sorted({word for _, word, *_ in SHORT_NAMES}))
+    stated = UNDER.replace(" ", SEPARATORS) + f"(?:{'|'.join(word for _, word in STATED_NAMES)})"
+    return f"(?<![a-z0-9])(?:(?:{names})(?![a-uw-z])|{stated}(?![a-z0-9]))"
+
+
 def signature_rules() -> list[tuple[str, str, str, float]]:
     """All rules in order of priority: label, keyword, expression over words joined by blanks, and weight."""
     rules = [(label, word, text, 1.0) for label, word, text in SENTENCES]
@@ -105,11 +146,12 @@ def signature_rules() -> list[tuple[str, str, str, float]]:
     for statement, weight in STATEMENTS:
         for label, word, name in NAMES:
             rules.append((label, word, statement.format(name.replace(" V", VERSION)), weight))
+        rules += short_name_rules(statement, weight)
     return [(label, word, f"(?<= ){text}(?= )", weight) for label, word, text, weight in rules]
 
 
 def rule_table() -> Column:
-    return F.array(*(F.struct(F.lit(i).alias("rank"), F.lit(label).alias("label"), F.lit(f" {word} ").alias("keyword"),
+    return F.array(*(F.struct(F.lit(i).alias("rank"), F.lit(label).alias("label"), F.lit(f" {word}").alias("keyword"),
                               F.lit(text).alias("pattern"), F.lit(weight).alias("weight"))
                      for i, (label, word, text, weight) in enumerate(signature_rules())))
 
@@ -125,7 +167,7 @@ def detect_licenses(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     lowered = F.lower(text)
-    maybe = reduce(lambda a, b: a | b, [F.contains(lowered, F.lit(part)) for part in GATE])
+    maybe = reduce(lambda a, b: a | b, [F.contains(lowered, F.lit(part)) for part in GATE]) | lowered.rlike(short_name_gate())
     gated = docs.select("doc_id", F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"),
                         F.when(maybe, F.array_remove(F.split(ascii_lower(text), SEPARATORS), "")).alias("words"))
     joined = gated.select("*", F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("joined"))
