@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from wordsnap.llm.licenses import PHRASES, detect_licenses, licenses_of_documents, signature_rules
+from wordsnap.llm.licenses import NAMES, PHRASES, SENTENCES, detect_licenses, licenses_of_documents, signature_rules
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -61,6 +61,25 @@ def test_short_names_in_running_text(spark):
     assert {text: got[i] for i, text in enumerate(cases)} == cases
 
 
+def alternatives(pattern: str) -> set[str]:
+    """Every text that a pattern of groups, character sets and optional parts stands for."""
+    for part, options in ((r"\[([a-z]+)\]", list), (r"\(\?:([^()]*)\)", lambda inner: inner.split("|"))):
+        if found := re.search(part + r"(\??)", pattern):
+            given = options(found[1]) + [""] * bool(found[2])
+            return set().union(*(alternatives(pattern[:found.start()] + x + pattern[found.end():]) for x in given))
+    if found := re.search(r"(.)\?", pattern):
+        return set().union(*(alternatives(pattern[:found.start()] + x + pattern[found.end():]) for x in (found[1], "")))
+    return {pattern}
+
+
+def test_each_alternative_is_found_by_itself(spark):
+    texts = [(label, text) for label, _, name in NAMES + SENTENCES for text in sorted(alternatives(name.removesuffix(" V")))]
+    assert ("bsd-2-clause", "freebsd license") in texts
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: {x.label for x in r.detections} for r in detect_licenses(docs).collect()}
+    assert [pair for i, pair in enumerate(texts) if pair[0] not in got[i]] == []
+
+
 def test_every_rule_has_its_keyword_in_its_pattern():
     rules = signature_rules()
     assert len(rules) > 200

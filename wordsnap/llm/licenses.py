@@ -45,7 +45,8 @@ NAMES = [
     ("apache", "apache", "apache (?:software )?licen[cs]e V"),
     ("bsd-4-clause", "bsd", "(?:bsd 4 clause|four clause bsd|original bsd)(?: licen[cs]e)?"),
     ("bsd-3-clause", "bsd", "(?:bsd 3 clause|three clause bsd|3 clause bsd|new bsd|modified bsd|revised bsd)(?: licen[cs]e)?"),
-    ("bsd-2-clause", "bsd", "(?:bsd 2 clause|two clause bsd|2 clause bsd|simplified bsd|freebsd)(?: licen[cs]e)?"),
+    ("bsd-2-clause", "bsd", "(?:bsd 2 clause|two clause bsd|2 clause bsd|simplified bsd)(?: licen[cs]e)?"),
+    ("bsd-2-clause", "freebsd", "freebsd licen[cs]e"),
     ("bsd", "bsd", "bsd (?:style )?licen[cs]e"),
     ("0bsd", "zero", "zero clause bsd(?: licen[cs]e)?"),
     ("mit", "mit", "mit (?:style )?licen[cs]e"),
