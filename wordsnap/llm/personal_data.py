@@ -1,10 +1,9 @@
 """Personal data in texts: fixed patterns, and contexts learned from what these find.
 
-The fixed patterns seed a graph of contexts and values. A context is the word before a colon, equals
-sign or number sign ("tel:", "card no #"); a value is the number that follows. A context in which
-nearly all values are known to be of one kind is trusted, and its other values become known too. They
-in turn support further contexts. Values of trusted contexts are personal data that no fixed pattern
-describes.
+What the fixed patterns find seeds a graph of contexts and values. A context is made of the words before
+and after a value; a value is any number or address. A context is trusted if enough seeds of one kind stand
+in it and few values known to be anything else. Its other values become known too, and in turn support
+further contexts. Values of trusted contexts are personal data that no fixed pattern describes.
 """
 
 from __future__ import annotations
@@ -26,10 +25,15 @@ PATTERNS = {
 }
 KINDS = list(PATTERNS)
 IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])(?:\.|$)){4}"
-#: A context word with its mark, and the number after it.
-CONTEXT = r"(?<![A-Za-z])[A-Za-z]++\x20?+[:=#]\x20*+[+(]?[0-9](?:[\x20()./-]{0,2}[0-9])++"
-LEAST_DIGITS = 6
-#: Known values that a context needs, and the share of its values that they must make up.
+#: Anything that contexts can tell about: addresses, also as "name (at) host", and numbers.
+VALUE = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++(?:@|\x20?[\[(]at[\])]\x20?)[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)*+"
+         r"|(?<![A-Za-z0-9])[+(]?[0-9](?:[\x20()./-]{0,2}[0-9])*+")
+#: A word beside a value, with a mark that may follow it, and how many characters are searched for words.
+BESIDE, REACH = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]++(?:\x20?[:=#])?", 60
+DATE = r"^(?:[0-9]{4}[-./][0-9]{1,2}[-./][0-9]{1,2}|[0-9]{1,2}[-./][0-9]{1,2}[-./][0-9]{4})$"
+#: Shorter numbers and dates are known to be of no kind.
+LEAST_DIGITS, OTHER = 6, len(PATTERNS)
+#: Distinct seeds of a kind that a context needs, and their share of all its values of a known kind.
 LEAST_SUPPORT, LEAST_SHARE, ROUNDS = 5, 0.8, 3
 BROADCAST_ROWS = 100_000
 
@@ -63,39 +67,55 @@ def known_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*(spans(i, kind) for i, kind in enumerate(KINDS))))
 
 
-def context_values(text: Column) -> Column:
-    """The numbers that follow a context word: ``context``, ``value`` (its digits), ``start`` and ``end``."""
-    def parts(x: Column) -> Column:
-        number = F.regexp_extract(x["found"], r"[:=#]\x20*(.*)$", 1)
-        return F.struct(ascii_lower(F.regexp_extract(x["found"], "^[A-Za-z]+", 0)).alias("context"), digits(number).alias("value"),
-                        (x["end"] - F.char_length(number)).alias("start"), x["end"].alias("end"))
+def values_in_context(found: Column, pieces: Column) -> Column:
+    """All numbers and addresses: ``value``, ``address`` (whether it is one), ``other``, ``contexts``, ``start`` and ``end``.
 
-    values = F.filter(F.transform(match_spans(text, F.lit(CONTEXT)), parts), lambda x: F.char_length(x["value"]) >= LEAST_DIGITS)
-    return F.when(text.rlike(r"[:=#]\x20*[+(]?[0-9]"), values).otherwise(
-        F.array().cast("array<struct<context:string,value:string,start:int,end:int>>"))
+    ``found`` are the places of ``VALUE`` in a text, ``pieces`` the texts between them.
+    """
+    def beside(x: Column) -> Column:
+        address = x["span"]["found"].rlike("[A-Za-z@]")
+        value = F.when(address, ascii_lower(x["span"]["found"])).otherwise(digits(x["span"]["found"]))
+        other = ~address & ((F.char_length(value) < LEAST_DIGITS) | x["span"]["found"].rlike(DATE))
+        before = F.regexp_extract_all(ascii_lower(F.right(x["before"], F.lit(REACH))), F.lit(BESIDE), F.lit(0))
+        after = F.regexp_extract_all(ascii_lower(F.left(x["after"], F.lit(REACH))), F.lit(BESIDE), F.lit(0))
+        last, first = F.try_element_at(before, F.lit(-1)), F.get(after, F.lit(0))
+        contexts = F.array(F.concat(last, F.lit(" _")), F.concat(F.try_element_at(before, F.lit(-2)), F.lit(" "), last, F.lit(" _")),
+                           F.concat(last, F.lit(" _ "), first), F.concat(F.lit("_ "), first, F.lit(" "), F.get(after, F.lit(1))))
+        return F.struct(value.alias("value"), address.alias("address"), other.alias("other"), F.array_compact(contexts).alias("contexts"),
+                        x["span"]["start"].alias("start"), x["span"]["end"].alias("end"))
+
+    following = F.slice(pieces, F.lit(2), F.size(pieces))
+    zipped = F.arrays_zip(found.alias("span"), pieces.alias("before"), following.alias("after"))
+    return F.transform(F.filter(zipped, lambda x: x["span"].isNotNull()), beside)
+
+
+def may_be(given: Column) -> Column:
+    """Whether a ``value`` has the form of the kind with rank ``given``; every IP address is found by its own pattern."""
+    n = F.char_length("value")
+    return (F.when(given == KINDS.index("email"), F.col("address")).when(given == KINDS.index("card"), n.between(12, 19))
+            .when(given == KINDS.index("phone"), n.between(LEAST_DIGITS, 15)).otherwise(False))
 
 
 def trusted_contexts(values: DataFrame) -> DataFrame:
-    """``context``, ``rank`` and ``share`` of the contexts whose values are of one kind.
+    """``context``, ``address``, ``given`` (the rank of a kind) and ``share`` of the contexts that stand for one kind.
 
-    ``values`` has a row for each occurrence: ``context``, ``value``, and ``rank`` of the kind that a
-    fixed pattern gave it, or null. Each round scores contexts by their distinct values, and values by
-    the best of their contexts; a value that a fixed pattern knows keeps a score of 1.
+    ``values`` has a row for each occurrence: ``context``, ``value``, ``address``, and ``rank`` of the kind
+    it is known to be of, or null. Unknown values count neither for nor against a context.
     """
-    graph = staged(values.groupBy("context", "value").agg(F.min("rank").alias("rank")), "personal-data")
-    scores = graph.groupBy("value").agg(F.min("rank").alias("known")).withColumn("score", F.when(F.col("known").isNotNull(), 1.0))
-    trusted = None
-    for _ in range(ROUNDS):
-        scored = graph.join(scores, "value", "left")
-        by_kind = [F.struct((F.sum(F.when(F.col("known") == i, F.col("score")).otherwise(0.0)) / F.count("*")).alias("share"),
-                            F.lit(i).alias("rank"), F.count(F.when(F.col("known") == i, 1)).alias("support")) for i in range(len(KINDS))]
-        best = scored.groupBy("context").agg(F.greatest(*by_kind).alias("best")).select("context", "best.*")
-        trusted = staged(best.where((F.col("share") >= LEAST_SHARE) & (F.col("support") >= LEAST_SUPPORT)), "personal-data")
-        reached = graph.join(trusted.select("context", "share", F.col("rank").alias("given")), "context", "left")
-        given = F.max(F.when(F.col("given").isNotNull(), F.struct("share", "given")))
-        scores = reached.groupBy("value").agg(F.min("rank").alias("own"), given.alias("best")).select(
-            "value", F.coalesce("own", "best.given").alias("known"), F.when(F.col("own").isNotNull(), 1.0).otherwise(F.col("best.share")).alias("score"))
-    return trusted
+    graph = staged(values.groupBy("context", "address", "value").agg(F.min("rank").alias("rank")), "personal-data")
+    for left in reversed(range(ROUNDS)):
+        by_kind = [F.struct(F.count(F.when(F.col("rank") == i, 1)).alias("support"), F.lit(i).alias("given")) for i in range(len(KINDS))]
+        scored = (graph.where("rank is not null").groupBy("context", "address")
+                  .agg(F.greatest(*by_kind).alias("best"), F.count("*").alias("n"))
+                  .select("context", "address", "best.*", (F.col("best.support") / F.col("n")).alias("share")))
+        trusted = staged(scored.where((F.col("share") >= LEAST_SHARE) & (F.col("support") >= LEAST_SUPPORT)), "personal-data")
+        if not left or trusted.isEmpty():
+            return trusted
+        unknown = graph.where("rank is null")
+        reached = (unknown.join(broadcast_if_small(trusted, BROADCAST_ROWS), ["context", "address"]).where(may_be(F.col("given")))
+                   .groupBy("value").agg(F.max(F.struct("share", "support", "given")).alias("best")).select("value", "best.given"))
+        now = unknown.join(reached, "value", "left").select("context", "address", "value", F.col("given").alias("rank"))
+        graph = staged(graph.where("rank is not null").select("context", "address", "value", "rank").union(now), "personal-data")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -107,14 +127,17 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     ``doc_id`` share the added spans.
     """
     text = F.coalesce("text", F.lit(""))
-    scanned = docs.select(F.col("doc_id"), known_spans(text).alias("known"), context_values(text).alias("values"))
-    scanned = staged(scanned, "personal-data")
+    scanned = docs.select("doc_id", known_spans(text).alias("known"), match_spans(text, F.lit(VALUE)).alias("found"),
+                          F.split(text, F.lit(VALUE), F.lit(-1)).alias("pieces"))
+    scanned = staged(scanned.select("doc_id", "known", values_in_context(F.col("found"), F.col("pieces")).alias("values")), "personal-data")
     each = scanned.select("doc_id", "known", F.explode("values").alias("x")).select("doc_id", "x.*", F.filter(
         "known", lambda k: (k["start"] < F.col("x.end")) & (k["end"] > F.col("x.start"))).alias("met"))
-    each = each.withColumn("rank", F.get("met", F.lit(0))["rank"]).drop("met")
-    trusted = broadcast_if_small(trusted_contexts(each).select("context", F.col("rank").alias("given")), BROADCAST_ROWS)
-    added = (each.where("rank is null").join(trusted, "context").groupBy("doc_id")
-             .agg(F.collect_set(F.struct("start", F.col("given").alias("rank"), "end")).alias("added")))
+    rank = F.coalesce(F.get("met", F.lit(0))["rank"], F.when(F.col("other"), OTHER))
+    each = each.select("doc_id", "value", "address", "start", "end", rank.alias("rank"), F.explode("contexts").alias("context"))
+    trusted = broadcast_if_small(trusted_contexts(each), BROADCAST_ROWS)
+    added = (each.where("rank is null").join(trusted, ["context", "address"]).where(may_be(F.col("given")))
+             .groupBy("doc_id", "start", "end").agg(F.max(F.struct("share", "support", "given")).alias("best"))
+             .groupBy("doc_id").agg(F.collect_list(F.struct("start", F.col("best.given").alias("rank"), "end")).alias("added")))
     every = F.concat("known", F.coalesce("added", F.array().cast("array<struct<start:int,rank:int,end:int>>")))
     return scanned.join(added, "doc_id", "left").select("doc_id", "known", F.array_sort(every).alias("spans"))
 
