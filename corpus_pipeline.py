@@ -22,8 +22,8 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return deduplicate(docs)
+    """Keep the document with the smallest id of each group of near copies, at a similarity of 0.8 or more."""
+    return deduplicate(docs, percent=80)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,14 @@ from wordsnap.llm.decontamination import benchmark_overlaps
 from wordsnap.llm.near_duplicates import near_duplicate_groups
 
 
+def test_near_copies_at_a_similarity_of_082_go(spark, sf_small):
+    words = [f"word{i}" for i in range(104)]  # 100 shingles; two changed words far apart take 10 of them away
+    changed = [w if i not in (30, 60) else "other" for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert near_duplicate_groups(docs).where("not kept").count() == 0
+    assert [r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, sf_small).collect()] == [1]
+
+
 def test_stages_and_result(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     columns = docs.columns
@@ -22,5 +30,5 @@ def test_stages_and_result(spark, sf_small):
     assert set(columns) < set(result.columns)
     assert Counter(r.doc_id for r in result.collect()) == Counter(r.doc_id for r in docs.collect())
     once = result.select("doc_id", "text").distinct()
-    assert near_duplicate_groups(once).where("not kept").count() == 0
+    assert near_duplicate_groups(once, percent=80).where("not kept").count() == 0
     assert benchmark_overlaps(once, spark.read.parquet(f"{sf_small}/benchmark.parquet")).count() == 0
