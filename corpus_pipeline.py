@@ -17,7 +17,7 @@ from wordsnap.llm.steps import staged
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents without any language: null texts, and those without letters."""
+    """Leave out documents in no language of the labelled ones: null texts, those without letters, and foreign ones."""
     return with_known_language(docs)
 
 

@@ -35,6 +35,21 @@ def test_known_languages_stay(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 3]
 
 
+def test_texts_in_no_known_language_go(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    foreign = ["Дом стоял на другом берегу реки, и никто не знал, что делать дальше.",
+               "Det var en gang en mand, som gik langs floden og så et hus med røde vinduer. Han bankede på døren, men ingen lukkede op, "
+               "og derfor gik han videre gennem skoven, indtil han kom til byen, hvor hans søster boede."]
+    added = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(foreign)], docs.schema)
+    kept = {r.doc_id for r in with_known_language(docs.union(added)).select("doc_id").collect()}
+    assert kept == {r.doc_id for r in docs.where(r"text rlike '\\p{L}'").select("doc_id").collect()}
+
+
+def test_lettered_documents_stay_without_labels(spark):
+    docs = spark.createDataFrame([(1, ENGLISH, None), (2, "12", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in with_known_language(docs).collect()] == [1]
+
+
 def test_without_rows_or_labels(spark):
     docs = spark.createDataFrame([(1, ENGLISH)], "doc_id long, text string")
     none = spark.createDataFrame([], "text string, lang string")

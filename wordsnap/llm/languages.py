@@ -27,6 +27,9 @@ ROUNDS = 12
 #: half logarithm of their number: stray names and quotes do not make a text bilingual.
 PENALTY = 0.01
 UNKNOWN = "und"
+#: How much less likely than text of its languages (in logarithms, for each sequence) a text may be and
+#: still count as written in them, and how much more a text of one sequence may fall short by chance.
+TOLERANCE, CHANCE = 2.75, 5.0
 
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[65:91] += 32
@@ -84,13 +87,17 @@ def language_profiles(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     return langs, (table / table.sum(axis=0)).astype(np.float32)
 
 
-def infer_mixtures(texts: pa.Array, profiles: np.ndarray) -> np.ndarray:
-    """The share of each language in each text, from the language set of the best penalised likelihood."""
+def infer_mixtures(texts: pa.Array, profiles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The share of each language in each text, from the language set of the best penalised likelihood.
+
+    Also whether those languages explain the text about as well as they explain their own.
+    """
     n_texts, n_langs = len(texts), profiles.shape[1]
-    shares = np.zeros((n_texts, n_langs))
+    shares, explained = np.zeros((n_texts, n_langs)), np.ones(n_texts, bool)
     keys, counts = sequences(texts)
     if not len(keys):
-        return shares
+        return shares, explained
+    typical = (profiles * np.log(profiles)).sum(axis=0)
     owner, first = np.unique(keys // BUCKETS, return_index=True)
     text = np.repeat(np.arange(len(owner)), np.diff(np.append(first, len(keys))))
     given = profiles[keys % BUCKETS]
@@ -117,36 +124,41 @@ def infer_mixtures(texts: pa.Array, profiles: np.ndarray) -> np.ndarray:
     chosen[single, 1:] = 0
     rows = np.repeat(owner[:, None], likely.shape[1], axis=1)
     shares[rows, likely] = chosen
-    return shares
+    reached = np.where(single, np.take_along_axis(alone, likely[:, :1], axis=1)[:, 0], together) / total[:, 0]
+    expected = shares[owner] @ typical / shares[owner].sum(axis=1).clip(1e-9)
+    explained[owner] = reached >= expected - TOLERANCE - CHANCE / np.sqrt(total[:, 0])
+    return shares, explained
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """``doc_id``, ``languages``, ``lang_pred`` and ``score`` of each of ``docs``.
+    """``doc_id``, ``languages``, ``lang_pred``, ``score`` and ``known`` of each of ``docs``.
 
     ``docs`` has ``doc_id`` and ``text``; nothing else of it is read. Profiles are learned from
     ``text`` and ``lang`` of ``labelled``. ``languages`` maps each language of the text to its share,
     ``lang_pred`` is the one with the largest and ``score`` that share. A text that is null or has no
     letter is ``und``, with a score of 0; so is every text without labels. A text of one or two bytes
-    gets the language with most text, with a score of 0.
+    gets the language with most text, with a score of 0. ``known`` is false for texts that are null,
+    have no letter, or are far less likely in their languages than the texts these were learned from.
     """
     langs, profiles = language_profiles(labelled)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in in_chunks(batch):
-                shares = infer_mixtures(part.column("text"), profiles) if langs else np.zeros((part.num_rows, 1))
+                shares, explained = (infer_mixtures(part.column("text"), profiles) if langs
+                                     else (np.zeros((part.num_rows, 1)), np.ones(part.num_rows, bool)))
                 best = shares.argmax(axis=1)
                 score = shares[np.arange(len(best)), best].clip(0, 1)
                 found = [[(langs[i], float(row[i])) for i in np.flatnonzero(row)] for row in shares]
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"), pa.array(found, pa.map_(pa.string(), pa.float64())),
                     pa.array([langs[i] if langs and t.is_valid else UNKNOWN for i, t in zip(best, part.column("text"))], pa.string()),
-                    pa.array(score)],
-                    ["doc_id", "languages", "lang_pred", "score"])
+                    pa.array(score), pa.array([bool(e) and t.is_valid for e, t in zip(explained, part.column("text"))])],
+                    ["doc_id", "languages", "lang_pred", "score", "known"])
 
     lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).alias("text")
     return docs.select(F.col("doc_id").cast("long"), lettered).mapInArrow(
-        run, "doc_id long, languages map<string,double>, lang_pred string, score double")
+        run, "doc_id long, languages map<string,double>, lang_pred string, score double, known boolean")
 
 
 def is_held_out() -> Column:
@@ -162,5 +174,8 @@ def languages_of_documents(spark, sf_dir: str) -> DataFrame:
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:
-    """The documents of which the language can be told, with all their columns."""
-    return without(docs, identify_languages(docs, docs).where(F.col("lang_pred") == UNKNOWN), "languages")
+    """The documents in the languages of those that have a ``lang``, with all their columns.
+
+    If none has one, all documents with a letter stay.
+    """
+    return without(docs, identify_languages(docs, docs).where("not known"), "languages")
