@@ -29,6 +29,16 @@ def test_mixtures_and_odd_texts(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_a_part_in_an_unlikely_language_is_found_among_many(spark):
+    russian = "дом стоял на другом берегу реки и никто не знал что ещё можно было сделать "
+    # Made-up languages that share most of their words with English, so that each is likelier than Russian.
+    words = ENGLISH.split()
+    near = [(" ".join(w if i % 9 != k else w[::-1] + "x" for i, w in enumerate(words)) * 50, f"x{k}") for k in range(9)]
+    labelled = spark.createDataFrame([(ENGLISH * 50, "en"), (russian * 50, "ru"), *near], "text string, lang string")
+    found = identify_languages(spark.createDataFrame([(1, ENGLISH * 8 + russian)], "doc_id long, text string"), labelled).first()
+    assert found.lang_pred == "en" and found.languages.get("ru", 0) == pytest.approx(0.14, abs=0.05)
+
+
 def test_known_languages_stay(spark):
     docs = spark.createDataFrame([(i, t, "en", 1) for i, t in enumerate([ENGLISH, None, "...", ENGLISH])], "doc_id long, text string, lang string, score int")
     kept = with_known_language(docs)

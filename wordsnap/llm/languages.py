@@ -20,8 +20,10 @@ from wordsnap.llm.word_hashes import in_chunks, utf8_buffers
 
 #: Hash buckets of byte sequences. Profiles take 4 bytes for each bucket and language.
 BUCKETS = 1 << 15
-#: Languages that one text can be a mixture of: those most likely alone.
-MOST_LANGUAGES = 6
+#: Frequencies (sequences times languages) that are held at once; a single text may take more.
+CELLS = 1 << 22
+#: The smallest share of a text that counts as a language of it.
+LEAST_PART = 0.02
 ROUNDS = 12
 #: What a further language must gain, as a share of the text's sequences, beside the usual
 #: half logarithm of their number: stray names and quotes do not make a text bilingual.
@@ -99,35 +101,46 @@ def infer_mixtures(texts: pa.Array, profiles: np.ndarray) -> tuple[np.ndarray, n
         return shares, explained
     typical = (profiles * np.log(profiles)).sum(axis=0)
     owner, first = np.unique(keys // BUCKETS, return_index=True)
-    text = np.repeat(np.arange(len(owner)), np.diff(np.append(first, len(keys))))
-    given = profiles[keys % BUCKETS]
+    ends = np.append(first[1:], len(keys))
+    low = 0
+    while low < len(owner):
+        high = max(low + 1, int(np.searchsorted(ends, first[low] + CELLS // n_langs, side="right")))
+        own = slice(first[low], ends[high - 1])
+        shares[owner[low:high]], explained[owner[low:high]] = _mixtures_of(
+            profiles[keys[own] % BUCKETS], counts[own], first[low:high] - first[low], typical)
+        low = high
+    return shares, explained
+
+
+def _mixtures_of(given: np.ndarray, counts: np.ndarray, first: np.ndarray, typical: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shares and fit of texts whose sequences begin at ``first``; ``given`` has their frequencies in each language."""
+    text = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(counts))))
     weight = counts[:, None].astype(np.float32)
     alone = np.add.reduceat(np.log(given) * weight, first, axis=0)
-    likely = np.argsort(-alone, axis=1)[:, :MOST_LANGUAGES]
-    given = np.take_along_axis(given, likely[text], axis=1)
     total = np.add.reduceat(weight, first)
 
-    def fit(allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        part = allowed / allowed.sum(axis=1, keepdims=True)
+    def fit(part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        part = part / part.sum(axis=1, keepdims=True)
         for _ in range(ROUNDS):
             joint = given * part[text].astype(np.float32)
             part = np.add.reduceat(joint / joint.sum(axis=1, keepdims=True) * weight, first, axis=0) / total
         fitted = np.log((given * part[text].astype(np.float32)).sum(axis=1, keepdims=True)) * weight
         return part, np.add.reduceat(fitted, first, axis=0)[:, 0]
 
-    mixed, together = fit(np.ones(likely.shape))
-    several = mixed >= 0.02
+    mixed, together = fit(np.ones(alone.shape))
+    if alone.shape[1] > 1 / LEAST_PART:  # among so many, a true part may start out below the least one
+        mixed, together = fit(mixed)
+    several = mixed >= LEAST_PART
     cost = (several.sum(axis=1) - 1) * (0.5 * np.log(total[:, 0]) + PENALTY * total[:, 0])
-    single = together - cost <= np.take_along_axis(alone, likely[:, :1], axis=1)[:, 0]
-    chosen = np.where(several, mixed, 0)
+    best = alone.argmax(axis=1)[:, None]
+    best_alone = np.take_along_axis(alone, best, axis=1)[:, 0]
+    single = together - cost <= best_alone
     # One language is enough: its share stays that of the whole mixture, as a measure of certainty.
-    chosen[single, 1:] = 0
-    rows = np.repeat(owner[:, None], likely.shape[1], axis=1)
-    shares[rows, likely] = chosen
-    reached = np.where(single, np.take_along_axis(alone, likely[:, :1], axis=1)[:, 0], together) / total[:, 0]
-    expected = shares[owner] @ typical / shares[owner].sum(axis=1).clip(1e-9)
-    explained[owner] = reached >= expected - TOLERANCE - CHANCE / np.sqrt(total[:, 0])
-    return shares, explained
+    only = np.where(np.arange(alone.shape[1]) == best, mixed, 0)
+    shares = np.where(single[:, None], only, np.where(several, mixed, 0))
+    reached = np.where(single, best_alone, together) / total[:, 0]
+    expected = shares @ typical / shares.sum(axis=1).clip(1e-9)
+    return shares, reached >= expected - TOLERANCE - CHANCE / np.sqrt(total[:, 0])
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
