@@ -23,6 +23,8 @@ def spark():
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", scratch)
+               # Sorts spill here as they do on large tables, so that no result may rest on their staying in memory.
+               .config("spark.shuffle.spill.numElementsForceSpillThreshold", "3000")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -35,15 +35,15 @@ def snap(spark, rows):
 
 
 def test_sample_comparison(spark):
-    current = snap(spark, [("001", "101", "102", "103", "0201")])
+    current = snap(spark, [("0417", "12", "950", "7", "0311")])
     # The base side lists dau before order_num: fields must bind by name, not position.
-    base = spark.createDataFrame([("001", "101", "102", "103", "0202")],
+    base = spark.createDataFrame([("0417", "880", "15", "9", "0304")],
                                  "app_id string, dau string, order_num string, deal_user_cnt string, dt string")
     out = compare_snapshots(current, base)
     assert out.columns == ["app_id", "order_num", "dau", "deal_user_cnt", "dt", "base_app_id",
                            "base_order_num", "base_dau", "base_deal_user_cnt", "base_dt"]
-    assert [tuple(r) for r in out.collect()] == [("001", "101", "102", "103", "0201",
-                                                 "001", "102", "101", "103", "0202")]
+    assert [tuple(r) for r in out.collect()] == [("0417", "12", "950", "7", "0311",
+                                                 "0417", "15", "880", "9", "0304")]
 
 
 def test_join_multiplicity_and_exact_keys(spark):
@@ -109,6 +109,26 @@ def test_formula_and_predicate(spark):
     assert sorted((r.order_num, r.z) for r in out.collect()) == [("5", 12), ("99999999999999999999", None)]
 
 
+def test_formulas_bind_names_as_sql_does(spark):
+    df = spark.createDataFrame([("dau", "5", "7", "u v"), ("0308", "9", "x", "w")], "dt string, dau string, base_dau string, `a b` string")
+
+    def run(formula, predicate=None):
+        return [tuple(r)[4:] or tuple(r) for r in derive_and_filter(df, formula, predicate, numeric=["dau", "base_dau"]).orderBy("dt").collect()]
+
+    assert run(None, "dt = 'dau'") == [("dau", "5", "7", "u v")]
+    assert run("z = concat('dau ', dt, ' base_dau')") == [("dau 0308 base_dau",), ("dau dau base_dau",)]
+    assert run("`the sum=` = `DAU` + coalesce(base_dau, 1)") == [(10,), (12,)]
+    assert run("z = upper(`a b`)", "WHERE z LIKE 'U%'") == [("U V",)]
+    assert run("z = dau / 2") == [(4.5,), (2.5,)]
+    assert run("z = dau >= base_dau") == [(None,), (False,)]
+    assert run("z = size(filter(array(dau, base_dau), dau -> dau > 5))", "z = 1") == [(1,), (1,)]
+    replaced = derive_and_filter(df, "DAU = dau + 1", "dau > 9", numeric=["dau"])
+    assert replaced.columns == df.columns and [r.dau for r in replaced.collect()] == [10]
+    for wrong in ("z", "= 1", "z =", "``=1"):
+        with pytest.raises(ValueError):
+            split_formula(wrong)
+
+
 def test_sample_field_and_last_per_group(spark):
     rows = [("r1", f"{i:03d}", f"v{i}") for i in range(20)] + [("r2", "007", "a"), ("r2", "007", "b")]
     df = spark.createDataFrame(rows, "run string, app_id string, v string")

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import brute
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -211,6 +212,24 @@ def test_word_count_job_and_requests(spark, folder):
     assert bag(J.word_count_requests(spark, folder).collect()) == bag(expected)
 
 
+def test_requested_outputs_take_their_places(spark, tmp_path):
+    """Nested paths keep each other's files, a second run replaces the first, and the jobs do not grow in number."""
+    pq.write_table(pa.table({"file_name": ["a/1", "a/2"], "line": ["x y x", None]}), tmp_path / "text_lines.parquet")
+    jobs = []
+    for n in (2, 12):
+        wanted = [(i, "a/1", "out" + "/a" * i, None) for i in range(n)] + [(90, "a/2", "none", None), (91, "b", "out", None)]
+        requests = spark.createDataFrame(wanted, "request_id long, input_glob string, output_path string, operator string")
+        requests.coalesce(1).write.mode("overwrite").parquet(f"{tmp_path}/count_requests.parquet")
+        spark.sparkContext.setJobGroup(f"requests {n}", "")
+        J.run_word_count_requests(spark, str(tmp_path), f"{tmp_path}/results")
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"requests {n}")))
+        for i in range(n):
+            folder = tmp_path / "results/out" / "/".join("a" * i)
+            assert sorted(r.value for r in spark.read.text(f"{folder}/request_id={i}").collect()) == ["x: 2", "y: 1"]
+    assert jobs[0] == jobs[1]
+    assert len(list((tmp_path / "results/_replaced").iterdir())) == 1
+
+
 def test_word_count_job_fails_early(spark, sf_small, scratch):
     with pytest.raises(ValueError):
         J.run_word_count_job(spark, sf_small, None)
@@ -221,7 +240,3 @@ def test_word_count_job_fails_early(spark, sf_small, scratch):
 def test_compare_snapshots_needs_a_first_record(spark, sf_small):
     with pytest.raises(S.MissingFirstRecord):
         S.compare_snapshots(spark, sf_small, current_day="0230")
-
-
-def test_merge_cutoff_is_a_date(spark):
-    assert J.MERGE_CUTOFF == dt.datetime(2026, 3, 16)

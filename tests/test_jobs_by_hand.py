@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import glob
 import gzip
+import json
 import math
 import os
 from collections import Counter, defaultdict
@@ -14,6 +16,7 @@ import regex
 
 from wordsnap.plans import metric_jobs as M
 from wordsnap.plans import snapshot_jobs as S
+from wordsnap.plans import source_jobs as I
 from wordsnap.plans import store_jobs as J
 from wordsnap.plans import text_jobs as T
 
@@ -125,11 +128,74 @@ def test_stored_days_keep_empty_days_and_need_no_formula(spark, scratch):
     rows = [("1", "5", "6", "7", "0315"), ("1", "x", "6", "7", "0308"), ("2", "5", "6", "7", "")]
     snapshots = spark.createDataFrame(rows, "app_id string, order_num string, dau string, deal_user_cnt string, dt string")
     J.write_snapshot_arrays_from(snapshots, scratch + "/days")
-    assert {r.dt for r in J.stored_array_files(spark, scratch + "/days").collect()} == {"0315", "0308", ""}
+    assert {r.dt for r in J.stored_elements(spark, scratch + "/days").collect()} == {"0315", "0308", ""}
     assert bag(J.compare_stored_days(spark, scratch + "/days").collect()) == bag([rows[0] + rows[1]])
     assert J.compare_stored_days(spark, scratch + "/days", "0301", "0308").collect() == []
 
 
+def test_stored_days_stay_in_order_when_sorts_spill(spark, scratch):
+    rows = [(f"{i:06d}", "5", "6", "7", day) for i in range(4_000) for day in ("0315", "0308", "0301")]
+    snapshots = spark.createDataFrame(rows, "app_id string, order_num string, dau string, deal_user_cnt string, dt string")
+    J.write_snapshot_arrays_from(snapshots.repartition(4), scratch + "/days")
+    files = glob.glob(scratch + "/days/*/*.txt")
+    assert len(files) == 3
+    for file in files:
+        with open(file) as text:
+            assert [r["app_id"] for r in json.load(text)] == sorted({r[0] for r in rows})
+
+
+def test_changed_metrics_of_every_run(spark, folder, conforming):
+    by_day = defaultdict(list)
+    for row, record in conforming:
+        by_day[row["dt"]].append(record)
+    expected = []
+    for run in table(folder, "comparison_runs"):
+        for wide in brute.compare(by_day[run["curr_dt"]], by_day[run["base_dt"]]):
+            expected += [(run["run_id"], wide[0], brute.FIELDS[i], wide[i], wide[i + 5]) for i in (1, 2, 3) if wide[i] != wide[i + 5]]
+    assert bag(M.process_compared_rows(spark, folder).collect()) == bag(expected)
+
+
+def test_all_delivery_formats_meet_in_one_table(spark, folder, conforming, arrays, scratch):
+    offers = [(record, (row["loaded_at"], 3, row["rec_id"], 0), "metric_lines") for row, record in conforming]
+    refused = Counter(metric_lines=len(table(folder, "metric_lines")) - len(conforming))
+    for row, body in arrays[0]:
+        for pos, element in enumerate([None] if body is None else body):
+            reason, record = brute.classify_value(element)
+            refused["snapshot_arrays"] += reason is not None
+            if reason is None:
+                offers.append((record, (row["written_at"], 2, row["doc_id"], pos), "snapshot_arrays"))
+    for row in table(folder, "pair_records"):
+        pairs = [(p["column"], p["value"]) for p in row["pairs"] or [] if p["column"] in brute.FIELDS]
+        if len(pairs) == 5 and len(dict(pairs)) == 5 and None not in dict(pairs).values():
+            offers.append((dict(pairs), (row["loaded_at"], 1, row["record_id"], 0), "pair_records"))
+        else:
+            refused["pair_records"] += 1
+    best = {}
+    for record, order, source in offers:
+        key = record["dt"], record["app_id"]
+        if key not in best or order > best[key][1]:
+            best[key] = record, order, source
+    expected = [(*(record[n] for n in brute.FIELDS), source, order[0]) for record, order, source in best.values()]
+    assert bag(I.consolidate_snapshot_sources(spark, folder, scratch + "/refused").collect()) == bag(expected)
+    rejected = spark.read.parquet(scratch + "/refused").collect()
+    assert Counter(r.source for r in rejected) == +refused and all(r.reason for r in rejected)
+
+
+def test_text_files_come_out_clean(spark, folder):
+    expected = []
+    for row in table(folder, "text_files"):
+        content = gzip.decompress(row["content"]) if row["path"].endswith(".gz") else row["content"]
+        content = content[3:] if content[:3] == b"\xef\xbb\xbf" else content
+        try:
+            encoding, text = "utf-8", content.decode()
+        except UnicodeDecodeError:
+            encoding, text = "latin-1", "".join(map(chr, content))
+        lines = regex.split("\r\n|\r|\n", text)
+        lines = lines if lines[-1] else lines[:-1]
+        expected.append((row["path"], encoding, len(lines), "".join(line + "\n" for line in lines)))
+    assert bag(I.normalize_text_files(spark, folder).collect()) == bag(expected)
+
+
 def test_schema_drift(spark, folder, arrays):
     files, schemas = arrays
     drift = Counter()

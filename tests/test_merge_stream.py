@@ -76,6 +76,22 @@ def test_upsert_any_batch_split_gives_the_same_table(spark, scratch):
                                                                ("0302", "001", 5)]
 
 
+def test_an_upsert_stopped_half_way_keeps_every_row(spark, scratch):
+    t = dt.datetime(2026, 3, 1)
+    args = dict(key=["dt", "app_id"], order=["loaded_at", "rec_id"], values=["order_num", "dau", "deal_user_cnt"],
+                partition=day_partition(F.col("dt")))
+    batches = [spark.createDataFrame([(day, app, "1", "1", "1", i, t) for day in ("0301", "0302")], SNAPSHOT_SCHEMA)
+               for i, app in enumerate(["001", "002", "003"])]
+    for batch in batches:
+        upsert_latest(scratch + "/table", batch, **args)
+    # One day's new version is in place; of the other day, the older slot was removed and not filled again.
+    shutil.rmtree(scratch + "/table/part=day-0302/slot=0")
+    apps = {(r.dt, r.app_id) for r in read_snapshot_table(spark, scratch + "/table").collect()}
+    assert apps == {("0301", "001"), ("0301", "002"), ("0301", "003"), ("0302", "001"), ("0302", "002")}
+    upsert_latest(scratch + "/table", batches[2], **args)
+    assert read_snapshot_table(spark, scratch + "/table").count() == 6
+
+
 def test_merge_metric_batch_quarantines(spark, scratch):
     # Metric lines made up for the test: one good record, one with a number, one truncated.
     t = dt.datetime(2026, 3, 2)

@@ -85,6 +85,12 @@ def test_parse_object_and_array(spark):
     assert [(r.o, r.n) for r in rows] == [(False, 4), (False, 0), (False, None), (True, None), (False, None)]
 
 
+def test_arrays_in_other_notations_are_refused(spark):
+    texts = ["[{'a':'1'}]", '[{"a": NaN}]', "[Infinity]", "[-Infinity]", "[+1]", "[01]", "[1] //", '[{a:"1"}]', '["a\tb"]', "[1,]"]
+    df = inline_records(spark, texts, "body")
+    assert [r.body for r in df.where(parse_array("body").isNotNull()).collect()] == []
+
+
 def test_array_elements_and_first_records(spark):
     rows = [(1, "d1", '[{"b":"1","a":"2"}, {"a":"3","c":"4"}]'),
             (2, "d1", '[{"z":"9"}]'),

@@ -20,6 +20,12 @@ from pyspark.sql import functions as F
 _END_MARKER = "\u0000wordsnap-end"
 _END_MARKER_JSON = '"\\u0000wordsnap-end"'
 
+# What Spark's JSON reader would accept though it is not JSON.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+#: The fields of a JSON object, whatever their names and types.
+FIELD_MAP = "map<string,variant>"
+
 # Reasons a record is rejected, in the order they are tested.
 MALFORMED = "malformed"
 MISSING = "missing"
@@ -31,12 +37,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_single_value(text: Column | str) -> Column:
-    """Variant of ``text`` when it is exactly one JSON value, else null."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("\n," + _END_MARKER_JSON + "]")))
+def parse_wrapped(text: Column | str) -> Column:
+    """``text`` parsed as the first element of an array that ends with the marker; see ``unwrap``."""
+    return F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("\n," + _END_MARKER_JSON + "]")))
+
+
+def unwrap(wrapped: Column, data_type: str = "variant") -> Column:
+    """What ``parse_wrapped`` read, if that was exactly one value that ``data_type`` can hold, else null."""
     whole = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARKER)) & \
         F.try_variant_get(wrapped, "$[2]", "variant").isNull()
-    return F.when(F.coalesce(whole, F.lit(False)), F.try_variant_get(wrapped, "$[0]", "variant"))
+    return F.when(F.coalesce(whole, F.lit(False)), F.try_variant_get(wrapped, "$[0]", data_type))
 
 
 def variant_kind(v: Column) -> Column:
@@ -46,7 +56,7 @@ def variant_kind(v: Column) -> Column:
 
 def parse_object(text: Column | str) -> Column:
     """Variant of ``text`` when it is exactly one JSON object, else null."""
-    v = parse_single_value(text)
+    v = unwrap(parse_wrapped(text))
     return F.when(variant_kind(v) == "OBJECT", v)
 
 
@@ -56,15 +66,16 @@ def parse_array(text: Column | str) -> Column:
     Each element becomes a variant of its own, so only an element is bound by the size limit of
     variants, not the file.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), _col(text), F.lit("\n,[" + _END_MARKER_JSON + "]]")), "array<array<variant>>")
+    wrapped = F.from_json(F.concat(F.lit("["), _col(text), F.lit("\n,[" + _END_MARKER_JSON + "]]")), "array<array<variant>>",
+                          _STRICT)
     marker = F.try_variant_get(F.get(F.get(wrapped, F.lit(1)), F.lit(0)), "$", "string")
     whole = (F.size(wrapped) == 2) & (marker == F.lit(_END_MARKER))
     return F.when(F.coalesce(whole, F.lit(False)), F.get(wrapped, F.lit(0)))
 
 
 def as_map(obj: Column) -> Column:
-    """A JSON object variant as ``map<string, variant>``, for lookups of arbitrary key names."""
-    return F.try_variant_get(obj, "$", "map<string,variant>")
+    """A JSON object variant as ``FIELD_MAP``, for lookups of arbitrary key names; null if it is no object."""
+    return F.try_variant_get(obj, "$", FIELD_MAP)
 
 
 def field_kind(fields: Column, name: str) -> Column:

@@ -47,6 +47,11 @@ def glob_regex_column(pattern: Column) -> Column:
                                           F.lit("?"), F.lit("[^/]")), F.lit("$"))
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark SQL reads it, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def digits_to_long(value: Column | str) -> Column:
     """A string of ASCII digits that fits a signed 64-bit integer as a long, else null."""
     value = F.col(value) if isinstance(value, str) else value

@@ -13,9 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _quote(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+from wordsnap.functions.patterns import quoted
 
 
 def check_prefix_collisions(names: Sequence[str], prefix: str) -> None:
@@ -30,41 +28,48 @@ def check_prefix_collisions(names: Sequence[str], prefix: str) -> None:
 
 def prefix_columns(df: DataFrame, prefix: str = "base_", exclude: Sequence[str] = ()) -> DataFrame:
     """Rename every column (except ``exclude``) to ``prefix + name``."""
-    return df.select(*[F.col(_quote(c)).alias(c if c in exclude else prefix + c) for c in df.columns])
+    return df.select(*[F.col(quoted(c)).alias(c if c in exclude else prefix + c) for c in df.columns])
 
 
 # Pairs of one key that a single task joins; keys with more are split.
 PAIRS_PER_TASK = 1_000_000
 
 
-def split_join(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str]],
-               pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+def count_keys(side: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of each combination of ``keys``, as ``n``."""
+    return side.groupBy(*[quoted(k) for k in keys]).agg(F.count("*").alias("n"))
+
+
+def split_join(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str]], pairs_per_task: int = PAIRS_PER_TASK,
+               counts: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Inner equi-join on ``keys`` (left name, right name) that splits keys by their number of pairs.
 
-    Both sides are counted by key first, which moves one row for each key and task. A key with
-    more than ``pairs_per_task`` pairs is dealt over as many tasks as it needs: its left rows
-    one by one, while its right rows are copied to each. Every pairing is still made exactly once.
-    The counts are joined in, never collected, so there may be any number of such keys. Column names
-    of the two sides must differ, except for keys of the same name, which appear once.
+    The keys of both sides are counted first, which moves one row for each key and task. If none has
+    more than ``pairs_per_task`` pairs, this is a plain join. Otherwise such a key is dealt over as many
+    tasks as it needs: its left rows one by one, while its right rows are copied to each. Every pairing
+    is still made exactly once. The counts are joined in, never collected, so there may be any number
+    of such keys. Both sides are read twice, so stage them if they are costly to make; a caller that
+    has the ``counts`` already (``count_keys`` of each side) saves the first reading.
+
+    Column names of the two sides must differ, except for keys of the same name, which appear once.
     """
     names = [f"__key{i}" for i in range(len(keys))]
-
-    def counted(side: DataFrame, columns: list[str], name: str) -> DataFrame:
-        return side.groupBy(*[F.col(_quote(c)).alias(k) for c, k in zip(columns, names)]).agg(F.count("*").alias(name))
-
     lefts, rights = [k[0] for k in keys], [k[1] for k in keys]
+    left_counts, right_counts = counts or (count_keys(left, lefts), count_keys(right, rights))
     tasks = F.ceil(F.col("__l") * F.col("__r") / F.lit(pairs_per_task)).cast("int")
-    splits = (counted(left, lefts, "__l").join(counted(right, rights, "__r"), names)
+    splits = (left_counts.toDF(*names, "__l").join(right_counts.toDF(*names, "__r"), names)
               .select(*names, F.least(tasks, F.col("__l").cast("int")).alias("__tasks")).where("__tasks > 1"))
 
     def keyed(side: DataFrame, columns: list[str]) -> DataFrame:
-        return side.withColumns({k: F.col(_quote(c)) for c, k in zip(columns, names)}).join(splits, names, "left")
+        return side.withColumns({k: F.col(quoted(c)) for c, k in zip(columns, names)})
 
+    twice = [r for le, r in keys if le == r]
+    if splits.isEmpty():
+        return keyed(left, lefts).join(keyed(right, rights).drop(*twice), names).drop(*names)
     n = F.coalesce("__tasks", F.lit(1))
-    dealt = keyed(left, lefts).withColumn("__part", F.pmod(F.monotonically_increasing_id(), n).cast("int"))
-    copied = keyed(right, rights).withColumn("__part", F.explode(F.sequence(F.lit(0), n - 1)))
-    copied = copied.drop("__tasks", *[r for le, r in keys if le == r])
-    return dealt.drop("__tasks").join(copied, [*names, "__part"]).drop(*names, "__part")
+    dealt = keyed(left, lefts).join(splits, names, "left").withColumn("__part", F.pmod(F.monotonically_increasing_id(), n).cast("int"))
+    copied = keyed(right, rights).join(splits, names, "left").withColumn("__part", F.explode(F.sequence(F.lit(0), n - 1)))
+    return dealt.drop("__tasks").join(copied.drop("__tasks", *twice), [*names, "__part"]).drop(*names, "__part")
 
 
 def dealt_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, parts: int) -> DataFrame:
@@ -73,9 +78,9 @@ def dealt_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     This is the form for streams, whose keys cannot be counted ahead. A left row goes to the part
     that its own hash names, so a replayed batch deals it alike; right rows are copied to every part.
     """
-    dealt = left.withColumn("__part", F.pmod(F.xxhash64(*[F.col(_quote(c)) for c in left.columns]), F.lit(parts)))
+    dealt = left.withColumn("__part", F.pmod(F.xxhash64(*[F.col(quoted(c)) for c in left.columns]), F.lit(parts)))
     copied = right.withColumn("__part_of", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint"))))
-    same = (F.col(_quote(left_key)) == F.col(_quote(right_key))) & (F.col("__part") == F.col("__part_of"))
+    same = (F.col(quoted(left_key)) == F.col(quoted(right_key))) & (F.col("__part") == F.col("__part_of"))
     return dealt.join(copied, same).drop("__part", "__part_of")
 
 
@@ -93,20 +98,20 @@ def compare_snapshots(current: DataFrame, base: DataFrame, key: str = "app_id",
     """
     names = current.columns
     check_prefix_collisions(names, prefix)
-    twins = prefix_columns(base.select(*[_quote(n) for n in names]), prefix)
-    keyed = current.where(F.col(_quote(key)).isNotNull())
+    twins = prefix_columns(base.select(*[quoted(n) for n in names]), prefix)
+    keyed = current.where(F.col(quoted(key)).isNotNull())
     if current.isStreaming or base.isStreaming:
         joined = dealt_join(keyed, twins, key, prefix + key, STREAM_PARTS)
     else:
         joined = split_join(keyed, twins, [(key, prefix + key)], pairs_per_task)
-    return joined.select(*[_quote(n) for n in names], *[_quote(prefix + n) for n in names])
+    return joined.select(*[quoted(n) for n in names], *[quoted(prefix + n) for n in names])
 
 
 def nested_join(current: DataFrame, base: DataFrame, key: str = "app_id",
                 left: str = "lhs", right: str = "rhs") -> DataFrame:
     """Inner-join on ``key``, keeping each side whole as a struct column (``lhs``, ``rhs``)."""
-    lhs = current.select(F.struct(*[_quote(c) for c in current.columns]).alias(left))
-    rhs = base.select(F.struct(*[_quote(c) for c in base.columns]).alias(right))
+    lhs = current.select(F.struct(*[quoted(c) for c in current.columns]).alias(left))
+    rhs = base.select(F.struct(*[quoted(c) for c in base.columns]).alias(right))
     keyed = split_join(lhs.withColumn("__left", F.col(left)[key]), rhs.withColumn("__right", F.col(right)[key]),
                        [("__left", "__right")])
     return keyed.select(left, right)
@@ -128,14 +133,14 @@ def flat_join(current: DataFrame, base: DataFrame, on: Sequence[str], prefix: st
     rest = [c for c in current.columns if c not in on]
     base_rest = [c for c in base.columns if c not in on]
     check_prefix_collisions([*on, *rest], prefix)
-    twins = base.select(*[_quote(c) for c in on],
-                        *[F.col(_quote(c)).alias(prefix + c) for c in base_rest])
+    twins = base.select(*[quoted(c) for c in on],
+                        *[F.col(quoted(c)).alias(prefix + c) for c in base_rest])
     cur = current
     for c in on:
-        cur = cur.where(F.col(_quote(c)).isNotNull())
+        cur = cur.where(F.col(quoted(c)).isNotNull())
     joined = split_join(cur, twins, [(c, c) for c in on])
-    return joined.select(*[_quote(c) for c in on], *[_quote(c) for c in rest],
-                         *[_quote(prefix + c) for c in base_rest])
+    return joined.select(*[quoted(c) for c in on], *[quoted(c) for c in rest],
+                         *[quoted(prefix + c) for c in base_rest])
 
 
 def keys_on_one_side(current: DataFrame, base: DataFrame, key: str = "app_id") -> DataFrame:

@@ -20,8 +20,12 @@ from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from wordsnap.session import new_work_dir
-from wordsnap.sources.tables import write_and_read
+from wordsnap.sources.tables import broadcast_if_small, write_and_read
 
+#: Partitions of an upserted table whose versions are sent to every executor at most.
+MAX_BROADCAST_PARTS = 100_000
+
+_VERSIONED = "part string, version bigint, slot int"
 _COUNT_SCHEMA = "word string, cnt bigint, increment_id string, version bigint, slot int"
 
 
@@ -101,6 +105,19 @@ def latest_per_key(records: DataFrame, key: Sequence[str], order: Sequence[str],
     return records.groupBy(*key).agg(best).select(*key, *[F.col("_best")[c].alias(c) for c in [*order, *values]])
 
 
+def read_upserted(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
+    """The rows of a table kept by ``upsert_latest``, or None if nothing was stored there yet.
+
+    ``schema`` is that of the stored rows. The result adds ``part`` and the ``version`` of each partition.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    table = read_or_none(spark, path, StructType([*schema.fields, *StructType.fromDDL(_VERSIONED).fields]))
+    if table is None:
+        return None
+    newest = table.groupBy("part").agg(F.max("version").alias("version"))
+    return table.join(broadcast_if_small(newest, MAX_BROADCAST_PARTS), ["part", "version"]).select(*schema.names, "part", "version")
+
+
 def upsert_latest(path: str, batch: DataFrame, key: Sequence[str], order: Sequence[str],
                   values: Sequence[str], partition: Column) -> None:
     """Merge a batch into a table keyed by ``key`` where the greatest ``order`` wins.
@@ -109,14 +126,22 @@ def upsert_latest(path: str, batch: DataFrame, key: Sequence[str], order: Sequen
     the key, which stays as it is, nulls and empty strings included. It must have a bounded number of
     values: only those in the batch are read, merged and replaced. Keys whose winner is unchanged
     keep their row, so re-merging a batch leaves the table as it was.
+
+    Each partition has two slots in turn. A merge replaces the older one, so that one stopped at any
+    point leaves every partition whole, before or after it; running it again completes it. Read the
+    table with ``read_upserted``.
     """
     spark = batch.sparkSession
     columns = [*key, *values, *order]
     winners = latest_per_key(batch, key, order, values).select(*columns, partition.alias("part"))
-    merged = write_and_read(winners, new_work_dir(spark, "upsert_batch"))
-    existing = read_or_none(spark, path, merged.schema)
+    merged = write_and_read(winners.withColumn("version", F.lit(0).cast("bigint")), new_work_dir(spark, "upsert_batch"))
+    existing = read_upserted(spark, path, winners.drop("part").schema)
     if existing is not None:
         parts = [r[0] for r in merged.select("part").distinct().collect()]
-        both = existing.where(F.col("part").isin(parts)).unionByName(merged)
-        merged = write_and_read(latest_per_key(both, ["part", *key], order, values), new_work_dir(spark, "upsert_stage"))
-    _overwrite_partitions(merged, path, ["part"])
+        existing = existing.where(F.col("part").isin(parts))
+        versions = existing.groupBy("part").agg((F.first("version") + 1).alias("version"))
+        both = existing.drop("version").unionByName(merged.drop("version"))
+        merged = latest_per_key(both, ["part", *key], order, values).join(
+            broadcast_if_small(versions, MAX_BROADCAST_PARTS), "part", "left").fillna(0, ["version"])
+        merged = write_and_read(merged, new_work_dir(spark, "upsert_stage"))
+    _overwrite_partitions(merged.withColumn("slot", (F.col("version") % 2).cast("int")), path, ["part", "slot"])

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from typing import Protocol
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StructType
 
-from wordsnap.functions.patterns import digits_to_long, sample_index
+from wordsnap.functions.patterns import digits_to_long, quoted, sample_index
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -29,7 +29,12 @@ def field_at(df: DataFrame, index: int, alias: str = "value") -> DataFrame:
 
 
 def conform_rows(df: DataFrame, schema: StructType | str) -> DataFrame:
-    """Present a DataFrame as rows of ``schema``: columns bound by name, cast, extra ones dropped."""
+    """Present a DataFrame as rows of ``schema``, whatever order its columns and nested fields have.
+
+    Columns, and the fields of structs, arrays and maps inside them, bind by name; extra ones are
+    dropped and a missing one is null. Types may widen, as int to bigint does. Text is never read as a
+    number: such a column, or a missing one that the schema declares NOT NULL, raises at once.
+    """
     return df.to(schema if isinstance(schema, StructType) else StructType.fromDDL(schema))
 
 
@@ -44,53 +49,50 @@ def add_fields(df: DataFrame, names: Sequence[str], data_type: str = "string") -
 
 
 def split_formula(formula: str) -> tuple[str, str]:
-    """``'z = x + y'`` into the new column's name and its Spark SQL expression."""
-    name, sep, expression = formula.partition("=")
-    if not sep or not name.strip() or not expression.strip():
+    """``'z = x + y'`` into the new column's name and its Spark SQL expression.
+
+    A name with blanks, dots or an equals sign stands in backquotes, as it would in SQL.
+    """
+    parts = re.fullmatch(r"\s*(?:`((?:[^`]|``)+)`|([^=`]*[^=`\s]))\s*=\s*(\S.*)", formula, re.DOTALL)
+    if not parts:
         raise ValueError(f"formula must look like 'name = expression': {formula!r}")
-    return name.strip(), expression.strip()
+    quoted, plain, expression = parts.groups()
+    return plain if quoted is None else quoted.replace("``", "`"), expression.strip()
 
 
 def strip_where(predicate: str) -> str:
     """A predicate without a leading ``where`` keyword."""
-    text = predicate.strip()
-    return text[5:].strip() if text[:5].lower() == "where" and text[5:6] in ("", " ", "\t", "\n") else text
-
-
-def as_numbers(df: DataFrame, names: Sequence[str], suffix: str = "__num") -> DataFrame:
-    """Add a long twin of each string metric: ASCII digits fitting 64 bits, else null."""
-    return df.withColumns({n + suffix: digits_to_long(F.col(n)) for n in names})
+    return re.sub(r"\A\s*where\b", "", predicate, flags=re.IGNORECASE).strip()
 
 
 def derive_and_filter(df: DataFrame, formula: str | None, predicate: str | None,
-                      numeric: Sequence[str] = (), suffix: str = "__num") -> DataFrame:
+                      numeric: Sequence[str] = ()) -> DataFrame:
     """Add a column from ``formula`` then keep rows where ``predicate`` holds.
 
-    Both are Spark SQL expressions over the wide row. The fields are strings, so the columns in
-    ``numeric`` are read as numbers (digits only, else null) inside both expressions; a
-    comparison with a null number is not true, so such rows are dropped by the predicate.
+    Both are Spark SQL expressions over the wide row. The fields are strings, so inside both the
+    columns in ``numeric`` stand for their numbers (digits only, else null). Spark binds the names, so
+    literals, quoted names, functions and lambdas mean what they mean in SQL. The rows that come
+    out hold every field as it was. A comparison with a null is not true, and drops the row.
 
-    Both calculate with more digits than 64 bits hold. A whole result of the formula is a long, or
-    null if it does not fit one; a fraction is a double.
+    Numbers calculate with more digits than 64 bits hold. A whole result of the formula is a long, or
+    null if it does not fit one; a fraction is a double; any other type stays as the expression has it.
     """
-    with_nums = as_numbers(df, numeric, suffix)
-    with_nums = with_nums.withColumns({n + suffix: F.col(n + suffix).cast("decimal(20,0)") for n in numeric})
-
-    def numeric_sql(expression: str) -> str:
-        for n in sorted(numeric, key=len, reverse=True):
-            expression = re.sub(rf"(?<![\w`]){re.escape(n)}(?![\w`])", f"`{n}{suffix}`", expression)
-        return expression
-
-    out = with_nums
+    stored = "__stored_row"
+    readings = {c: digits_to_long(F.col(quoted(c))).cast("decimal(20,0)") if c in numeric else F.col(quoted(c))
+                for c in df.columns}
+    out = df.select(F.struct(*[quoted(c) for c in df.columns]).alias(stored), *[c.alias(n) for n, c in readings.items()])
+    result = {c: F.col(stored)[c] for c in df.columns}
     if formula:
         name, expression = split_formula(formula)
-        out = out.withColumn(name, F.expr(numeric_sql(expression)))
+        out = out.withColumn(name, F.expr(expression))
         made = out.schema[name].dataType
         if isinstance(made, DecimalType):
-            out = out.withColumn(name, F.col(name).cast("double") if made.scale else F.col(name).try_cast("bigint"))
+            out = out.withColumn(name, F.col(quoted(name)).cast("double") if made.scale else F.col(quoted(name)).try_cast("bigint"))
+        # A formula may replace a column, whose name Spark reads in any case.
+        result[next((c for c in df.columns if c.lower() == name.lower()), name)] = F.col(quoted(name))
     if predicate:
-        out = out.where(F.coalesce(F.expr(numeric_sql(strip_where(predicate))), F.lit(False)))
-    return out.drop(*[n + suffix for n in numeric])
+        out = out.where(F.coalesce(F.expr(strip_where(predicate)), F.lit(False)))
+    return out.select(*[c.alias(n) for n, c in result.items()])
 
 
 def sample_field(df: DataFrame, key: str, seed: int = 42, cols: Sequence[str] | None = None) -> DataFrame:
@@ -118,31 +120,50 @@ def last_per_group(df: DataFrame, group: Sequence[str], order: Sequence[str],
 
 def map_elements(df: DataFrame, column: str, fn: Callable[[object], object], return_type: DataType | str,
                  alias: str | None = None) -> DataFrame:
-    """Apply a one-to-one Python function to a column through Arrow-batched transfer.
+    """Apply a one-to-one Python function to a column; its result replaces the column, or becomes ``alias``.
 
-    Prefer a built-in column expression; this is for logic that has none.
+    ``fn`` gets each value, nulls too, and returns one of ``return_type``. A function of several
+    columns takes a struct of them. Prefer a built-in column expression; this is for logic that has none.
     """
-    udf = F.udf(fn, return_type, useArrow=True)
-    return df.withColumn(alias or column, udf(F.col(column)))
+    return df.withColumn(alias or column, F.udf(fn, return_type, useArrow=True)(F.col(quoted(column))))
 
 
-def process_rows(df: DataFrame, make_processor: Callable[[], Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]],
-                 schema: StructType | str, teardown: Callable[[], None] | None = None) -> DataFrame:
-    """Run a configured row processor over each partition in Arrow batches.
+class RowProcessor(Protocol):
+    """What ``process_rows`` runs: a class whose objects take rows and emit rows."""
 
-    ``make_processor`` is called once per partition (setup); the processor maps each input batch to
-    output batches of ``schema``; ``teardown`` runs when the partition ends, even on failure.
+    def process(self, row: Row) -> Iterable[tuple]:
+        """The rows to emit for ``row``: none, one or many, each a tuple in the order of the schema."""
+
+    def teardown(self) -> None:
+        """Called once for each object, after its last row or after an error."""
+
+
+def process_rows(df: DataFrame, processor: Callable[..., RowProcessor], schema: StructType | str,
+                 settings: Mapping[str, object] | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Run every row through a user's processor; each emitted row follows the ``keep`` columns of its input.
+
+    Every task makes one object, ``processor(**settings)``, gives it the task's rows one by one, and
+    calls its ``teardown`` at the end, also if a row or the task has failed. Nothing is held but the
+    batch at hand, and rows that emit nothing disappear.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = make_processor()
-        try:
-            for batch in batches:
-                yield from processor(batch)
-        finally:
-            if teardown is not None:
-                teardown()
-
-    return df.mapInArrow(run, schema)
+    schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    clash = {c.lower() for c in keep} & {c.lower() for c in schema.names}
+    if clash:
+        raise ValueError(f"kept columns clash with the processor's: {sorted(clash)}")
+
+    class Step:
+        def __init__(self) -> None:
+            self.processor = processor(**(settings or {}))
+
+        def eval(self, row: Row) -> Iterable[tuple]:
+            yield from self.processor.process(row)
+
+        def cleanup(self) -> None:
+            self.processor.teardown()
+
+    packed = df.select(*[quoted(c) for c in keep], F.struct(*[quoted(c) for c in df.columns]).alias("__row"))
+    emitted = F.udtf(Step, returnType=schema, useArrow=True)(F.col("__row").outer())
+    return packed.lateralJoin(emitted).select(*[quoted(c) for c in [*keep, *schema.names]])
 
 
 def report(*parts: Column | str) -> Column:

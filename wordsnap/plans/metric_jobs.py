@@ -11,24 +11,27 @@ parquet scan, so only the two days' rows are ever parsed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordsnap.functions.patterns import digits_to_long
 from wordsnap.operators.joins import (
     compare_snapshots,
+    count_keys,
     flat_join,
     keys_on_one_side,
     nested_join,
     split_join,
 )
 from wordsnap.operators.rows import (
+    RowProcessor,
     add_fields,
     derive_and_filter,
     field_at,
     last_per_group,
+    process_rows,
     report,
     sample_field,
     union_all,
@@ -138,11 +141,11 @@ def runs_table(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "comparison_runs", ["run_id", "curr_dt", "base_dt"])
 
 
-def run_sides(records: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``run_id`` and the five fields of each run's current records, and of its base records."""
+def run_sides(records: DataFrame, runs: DataFrame, columns: Sequence[str] = METRIC_FIELDS) -> tuple[DataFrame, DataFrame]:
+    """``run_id`` and ``columns`` of each run's current records, and of its base records."""
     run_days = broadcast_if_small(runs.select("run_id", "curr_dt", "base_dt"), MAX_BROADCAST_RUNS)
     keyed = records.where(F.col("app_id").isNotNull())
-    current, base = (keyed.join(run_days, keyed["file_dt"] == run_days[day]).select("run_id", *METRIC_FIELDS)
+    current, base = (keyed.join(run_days, keyed["file_dt"] == run_days[day]).select("run_id", *columns)
                      for day in ("curr_dt", "base_dt"))
     return current, base
 
@@ -153,11 +156,14 @@ def compare_runs(records: DataFrame, runs: DataFrame, prefix: str = "base_") ->
     ``records`` holds conforming records with the file day in ``file_dt`` (ideally already
     materialised, since both sides read it); ``runs`` holds run_id, curr_dt, base_dt. Each side
     joins the records to the runs by day (runs are broadcast after a size check), and the two
-    sides meet in one shuffled join on (run_id, app_id).
+    sides meet in one shuffled join on (run_id, app_id). Apps are counted by day, not by run: a day
+    serves many runs.
     """
     cur, bas = run_sides(records, runs)
+    daily = write_and_read(count_keys(records, ["file_dt", "app_id"]), new_work_dir(records.sparkSession, "apps_by_day"))
+    counts = run_sides(daily, runs, ["app_id", "n"])
     bas = bas.select(F.col("run_id").alias("_run"), *[F.col(c).alias(prefix + c) for c in METRIC_FIELDS])
-    joined = split_join(cur, bas, [("run_id", "_run"), ("app_id", prefix + "app_id")])
+    joined = split_join(cur, bas, [("run_id", "_run"), ("app_id", prefix + "app_id")], counts=counts)
     return joined.select("run_id", *METRIC_FIELDS, *[prefix + c for c in METRIC_FIELDS])
 
 
@@ -176,6 +182,34 @@ def compare_many_runs(spark: SparkSession, folder: str) -> DataFrame:
     return compare_runs(run_records(spark, folder, runs), runs)
 
 
+class ChangedMetrics:
+    """A row processor that reports each of ``metrics`` whose current and base text differ."""
+
+    def __init__(self, metrics: Sequence[str], prefix: str = "base_") -> None:
+        self.metrics = [(name, prefix + name) for name in metrics]
+
+    def process(self, row: Row) -> Iterator[tuple[str, str, str]]:
+        for name, twin in self.metrics:
+            if row[name] != row[twin]:
+                yield name, row[name], row[twin]
+
+    def teardown(self) -> None:
+        pass
+
+
+def process_compared_rows(spark: SparkSession, folder: str, processor: Callable[..., RowProcessor] = ChangedMetrics,
+                          schema: str = "field string, value string, base_value string",
+                          settings: Mapping[str, object] | None = None) -> DataFrame:
+    """Every compared row of every requested run through a row processor: run_id, app_id and what it emits.
+
+    See ``process_rows`` for ``processor``, its ``schema`` and ``settings``. By default one row comes out
+    for each of an app's metrics that changed between the two days.
+    """
+    if settings is None and processor is ChangedMetrics:
+        settings = {"metrics": ("order_num", "dau", "deal_user_cnt")}
+    return process_rows(compare_many_runs(spark, folder), processor, schema, settings, keep=("run_id", "app_id"))
+
+
 WIDE_COLUMNS = (*METRIC_FIELDS, *["base_" + c for c in METRIC_FIELDS])
 
 

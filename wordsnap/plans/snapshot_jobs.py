@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordsnap.functions.json import MALFORMED, MISSING, NOT_STRING, NULL
+from wordsnap.functions.patterns import quoted
 from wordsnap.operators.joins import check_prefix_collisions, split_join
 from wordsnap.operators.joins import compare_snapshots as join_snapshots
 from wordsnap.operators.rows import derive_and_filter
@@ -161,41 +162,43 @@ def ordered_schema(names: list[str]) -> list[str]:
     return known + [n for n in names if n not in METRIC_FIELDS]
 
 
-def compare_array_files(files: DataFrame, current_day: str, base_day: str, key: str = "app_id",
-                        prefix: str = "base_", names: Sequence[str] | None = None, formula: str | None = None,
-                        predicate: str | None = None, quarantine: str | None = None) -> DataFrame:
-    """Compare two days of JSON array files (``doc_id``, ``path``, ``dt``, ``body``), joined on ``key``.
+def compare_array_files(files: DataFrame, current_day: str, base_day: str, names: Sequence[str] | None = None,
+                        **options) -> DataFrame:
+    """Compare two days of JSON array files held as rows: ``doc_id``, ``path``, ``dt``, ``body``.
 
     The fields are ``names`` or, by default, the keys of the current day's first record; raises
-    ``MissingFirstRecord`` when there is none, and ``ValueError`` when a column and a prefixed twin
-    collide (ignoring case). ``formula`` then adds a column and ``predicate`` filters, both with metrics
-    as numbers. Unparseable files and non-conforming elements replace the table at ``quarantine``.
+    ``MissingFirstRecord`` when there is none. ``options`` are those of ``compare_elements``.
     """
-    spark = files.sparkSession
     if names is None:
         first = first_records(files.where(F.col("dt") == current_day)).select("names").collect()
         if not first:
             raise MissingFirstRecord(f"no first record for day {current_day}")
         names = ordered_schema(list(first[0]["names"]))
+    parsed = fenced(files, ["path", "dt"], _elements=parse_array("body"))
+    elements = parsed.select("path", "dt", F.col("_elements").isNull().alias("malformed"),
+                             F.posexplode_outer("_elements").alias("pos", "element"))
+    return compare_elements(elements.where(F.col("malformed") | F.col("pos").isNotNull()), current_day, base_day, names, **options)
+
+
+def compare_elements(elements: DataFrame, current_day: str, base_day: str, names: Sequence[str], key: str = "app_id",
+                     prefix: str = "base_", formula: str | None = None, predicate: str | None = None,
+                     quarantine: str | None = None) -> DataFrame:
+    """Compare two days of array elements (``path``, ``dt``, ``pos``, ``element``, ``malformed``), joined on ``key``.
+
+    Raises ``ValueError`` when a column and a prefixed twin collide (ignoring case). ``formula`` then adds
+    a column and ``predicate`` filters, both with metrics as numbers. Malformed files and non-conforming
+    elements replace the table at ``quarantine``, with path, position and reason.
+    """
     if key not in names:
         raise ValueError(f"key {key!r} is not in the schema {names}")
     check_prefix_collisions(names, prefix)
     # Bookkeeping columns carry a double-underscore prefix so they never meet a schema key.
-    files = files.select(F.col("doc_id").alias("__doc_id"), F.col("path").alias("__path"),
-                         F.col("dt").alias("__file_dt"), "body")
-    parsed = fenced(files, ["__doc_id", "__path", "__file_dt"], _elements=parse_array("body"))
-    elements = parsed.select(
-        "__doc_id", "__path", "__file_dt",
-        F.when(F.col("_elements").isNull(), F.lit(MALFORMED)).alias("__body_reason"),
-        F.posexplode_outer("_elements").alias("__pos", "element"))
-    elements = elements.where(F.col("__body_reason").isNotNull() | F.col("__pos").isNotNull())
-    keep = ["__doc_id", "__path", "__file_dt", "__pos", "__body_reason"]
+    keep = ["__path", "__file_dt", "__pos"]
+    elements = elements.select(F.col("path").alias("__path"), F.col("dt").alias("__file_dt"), F.col("pos").alias("__pos"), "element")
     decoded = decode_elements(elements, names, keep=keep, reason="__reason")
-    decoded = decoded.select(*keep[:4], F.coalesce("__body_reason", "__reason").alias("__reason"),
-                             *[F.col(f"`{n}`") for n in names])
-    accepted, _ = stage_outcomes(decoded, new_work_dir(spark, "compare_snapshots"), reason="__reason", quarantine=quarantine)
-    current = accepted.where(F.col("__file_dt") == current_day).select(*[F.col(f"`{n}`") for n in names])
-    base = accepted.where(F.col("__file_dt") == base_day).select(*[F.col(f"`{n}`") for n in names])
+    fields = [F.col(quoted(n)) for n in names]
+    accepted, _ = stage_outcomes(decoded, new_work_dir(elements.sparkSession, "compare_snapshots"), reason="__reason", quarantine=quarantine)
+    current, base = (accepted.where(F.col("__file_dt") == day).select(*fields) for day in (current_day, base_day))
     compared = join_snapshots(current, base, key, prefix)
     if not formula and not predicate:
         return compared

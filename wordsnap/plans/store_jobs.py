@@ -8,6 +8,8 @@ fresh folder of the session work folder and return DataFrames that read the resu
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,17 +17,21 @@ from pyspark.sql import functions as F
 
 from wordsnap.functions.patterns import glob_filter, glob_regex_column
 from wordsnap.operators.counting import format_counts, word_count as count_words
-from wordsnap.operators.merge import create_count_table, merge_counts, read_count_table, read_or_none, upsert_latest
+from wordsnap.operators.merge import create_count_table, merge_counts, read_count_table, read_or_none, read_upserted, upsert_latest
 from wordsnap.plans.metric_jobs import BASE_DAY, CURRENT_DAY, decoded_metrics, metric_lines
-from wordsnap.plans.snapshot_jobs import compare_array_files
+from wordsnap.plans.snapshot_jobs import compare_elements
 from wordsnap.session import new_work_dir
-from wordsnap.sources.records import METRIC_FIELDS, parse_array, stage_outcomes
+from wordsnap.sources.array_files import read_array_elements
+from wordsnap.sources.records import METRIC_FIELDS, stage_outcomes
+from wordsnap.sources.folders import folders_in, move_folder
 from wordsnap.sources.tables import broadcast_if_small, read_table, write_and_read
 from wordsnap.sources.text import read_text_lines, write_text_lines
 
 DEFAULT_INPUT = "corpus/en/collected_works.txt"
 DEFAULT_OPERATOR = "Operator"
 MAX_BROADCAST_REQUESTS = 100_000
+#: Files in which a request's lines are written at most.
+FILES_PER_REQUEST = 32
 #: File names sent to every executor at most, to pick the lines of requested files.
 MAX_BROADCAST_FILES = 1_000_000
 
@@ -123,8 +129,10 @@ def run_word_count_requests(spark: SparkSession, folder: str, output_root: str)
 
     Invalid requests (no output path, or a pattern matching no file) are written with their
     reason to ``{output_root}/_rejected`` before any counting. Each file is tokenized once, its
-    per-file counts are summed into every request whose pattern matches it, and each valid
-    request's 'word: count' lines are written to ``{output_root}/{output_path}/request_id=N``.
+    per-file counts are summed into every request whose pattern matches it. The 'word: count' lines
+    of all valid requests are written at once; then each request's folder moves to its place,
+    ``{output_root}/{output_path}/request_id=N``. What an earlier run left in an output path moves aside,
+    to ``{output_root}/_replaced``.
     """
     requests = read_table(spark, folder, "count_requests",
                           ["request_id", "input_glob", "output_path", "operator"]).select(
@@ -146,10 +154,16 @@ def run_word_count_requests(spark: SparkSession, folder: str, output_root: str)
     per_file = count_words(lines.join(wanted_files, "file_name", "left_semi"), by=["file_name"])
     counts = per_file.join(wanted, "file_name").groupBy("request_id", "word").agg(F.sum("cnt").alias("cnt"))
     result = write_and_read(counts.join(valid, "request_id"), f"{output_root}/_counts")
-    for (path,) in valid.select("output_path").distinct().collect():
-        lines = result.where(F.col("output_path") == path).select(
-            "request_id", F.format_string("%s: %d", "word", "cnt").alias("value"))
-        lines.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("request_id").text(f"{output_root}/{path}")
+    staging = new_work_dir(spark, "request_outputs")
+    lines = result.select("request_id", F.format_string("%s: %d", "word", "cnt").alias("value"))
+    lines.repartition("request_id", F.pmod(F.hash("value"), F.lit(FILES_PER_REQUEST))).write.partitionBy("request_id").text(staging)
+    outputs = {f"request_id={r.request_id}": r.output_path for r in valid.select("request_id", "output_path").collect()}
+    replaced = f"{output_root}/_replaced/{uuid.uuid4().hex}"
+    for path in set(outputs.values()):
+        for name in folders_in(spark, f"{output_root}/{path}", "request_id="):
+            move_folder(spark, f"{output_root}/{path}/{name}", f"{replaced}/{path}/{name}")
+    for name in folders_in(spark, staging, "request_id="):
+        move_folder(spark, f"{staging}/{name}", f"{output_root}/{outputs[name]}/{name}")
     return result.select("request_id", "operator", "word", "cnt")
 
 
@@ -177,7 +191,8 @@ def merge_word_counts(spark: SparkSession, folder: str, cutoff: dt.datetime = ME
 
 def read_snapshot_table(spark: SparkSession, path: str) -> DataFrame:
     """The stored snapshot table: one row per record day and app."""
-    return spark.read.schema(SNAPSHOT_SCHEMA + ", part string").parquet(path).drop("part")
+    stored = read_upserted(spark, path, SNAPSHOT_SCHEMA)
+    return spark.createDataFrame([], SNAPSHOT_SCHEMA) if stored is None else stored.drop("part", "version")
 
 
 def day_partition(day: Column) -> Column:
@@ -225,23 +240,27 @@ def write_snapshot_arrays_from(snapshots: DataFrame, out: str) -> None:
     text = F.concat(F.when(F.col("rn") == 1, F.lit("[")).otherwise(F.lit(",")), F.col("obj"),
                     F.when(F.col("rn") == F.col("n"), F.lit("]")).otherwise(F.lit("")))
     # The label keeps an empty day apart from a null one, which a folder name alone cannot.
-    files = numbered.select(F.concat(F.lit(DAY_LABEL), "dt").alias("day"), text.alias("value"))
+    files = numbered.select(F.concat(F.lit(DAY_LABEL), "dt").alias("day"), "rn", text.alias("value"))
+    # The write itself orders rows by day only, and would mix up a day's lines once that sort spills.
+    files = files.sortWithinPartitions("day", "rn").select("day", "value")
     files.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").text(out)
 
 
-def stored_array_files(spark: SparkSession, out: str) -> DataFrame:
-    """Files written by ``write_snapshot_arrays_from``, one row each: doc_id and path (both the path), dt, body."""
-    files = spark.read.schema("value string, day string").text(out, wholetext=True)
-    path, day = F.col("_metadata.file_path"), F.substring("day", len(DAY_LABEL) + 1, 2**31 - 1)
-    return files.select(path.alias("doc_id"), path.alias("path"), "day", day.alias("dt"), F.col("value").alias("body"))
+def stored_elements(spark: SparkSession, out: str, days: Sequence[str] | None = None) -> DataFrame:
+    """Elements of the files that ``write_snapshot_arrays_from`` left in ``out``, of some days or all.
+
+    Returns those of ``read_array_elements``, and ``dt``.
+    """
+    wanted = None if days is None else F.col("day").isin([DAY_LABEL + day for day in days])
+    elements = read_array_elements(spark, out, labels=["day"], where=wanted)
+    return elements.withColumn("dt", F.substring("day", len(DAY_LABEL) + 1, 2**31 - 1))
 
 
 def write_snapshot_arrays(spark: SparkSession, folder: str) -> DataFrame:
     """The merged snapshot table written back as one JSON array file per day; dt, n_records."""
     out = new_work_dir(spark, "write_snapshot_arrays") + "/snapshots"
     write_snapshot_arrays_from(upsert_daily_snapshots(spark, folder), out)
-    files = stored_array_files(spark, out)
-    return files.groupBy("dt").agg(F.sum(F.size(parse_array("body"))).cast("bigint").alias("n_records"))
+    return stored_elements(spark, out).groupBy("dt").agg(F.count("element").alias("n_records"))
 
 
 def compare_stored_days(spark: SparkSession, out: str, current_day: str = CURRENT_DAY, base_day: str = BASE_DAY,
@@ -250,11 +269,10 @@ def compare_stored_days(spark: SparkSession, out: str, current_day: str = CURREN
     """Compare two days of the files in ``out``, as ``write_snapshot_arrays_from`` leaves them.
 
     Only the two days' files are read. ``formula``, ``predicate`` and ``quarantine`` are those of
-    ``compare_array_files``; a day without a file gives no rows.
+    ``compare_elements``; a day without a file gives no rows.
     """
-    files = stored_array_files(spark, out).where(F.col("day").isin(DAY_LABEL + current_day, DAY_LABEL + base_day))
-    return compare_array_files(files, current_day, base_day, names=METRIC_FIELDS, formula=formula,
-                               predicate=predicate, quarantine=quarantine)
+    return compare_elements(stored_elements(spark, out, [current_day, base_day]), current_day, base_day, METRIC_FIELDS,
+                            formula=formula, predicate=predicate, quarantine=quarantine)
 
 
 def compare_stored_snapshots(spark: SparkSession, folder: str, formula: str | None = "z = order_num + base_order_num",

@@ -9,17 +9,23 @@ failing or dropping them silently.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordsnap.functions.json import (
+    FIELD_MAP,
     MALFORMED,
+    MISSING,
+    NULL,
     as_map,
     field_string,
     parse_array,
-    parse_object,
+    parse_wrapped,
     reject_reason,
+    unwrap,
     variant_kind,
 )
 from wordsnap.sources.tables import write_and_read
@@ -54,15 +60,18 @@ def decode_objects(df: DataFrame, text: str, names: Sequence[str], keep: Sequenc
     clash = set(keep) & set(names)
     if clash:
         raise ValueError(f"kept columns clash with decoded fields: {sorted(clash)}")
-    parsed = fenced(df, keep, _obj=parse_object(text))
-    mapped = fenced(parsed, keep, _bad=F.col("_obj").isNull(), _map=as_map(F.col("_obj")))
-    why = reject_reason(F.col("_bad"), F.col("_map"), names)
-    decoded = mapped.select(*keep, why.alias(reason),
-                            *[field_string(F.col("_map"), n).alias(n) for n in names])
-    if strict:
-        decoded = decoded.select(*keep, reason, *[F.when(F.col(reason).isNull(), F.col(n)).alias(n)
-                                                  for n in names])
-    return decoded
+    wrapped = fenced(df, keep, _wrapped=parse_wrapped(text))
+    return _read_fields(fenced(wrapped, keep, _map=unwrap(F.col("_wrapped"), FIELD_MAP)), names, keep, reason, strict)
+
+
+def _read_fields(mapped: DataFrame, names: Sequence[str], keep: Sequence[str], reason: str, strict: bool = True) -> DataFrame:
+    """The named fields of ``_map``, and why a record fails; only failing records are looked at twice."""
+    values = [f"_value{i}" for i in range(len(names))]
+    read = fenced(mapped, [*keep, "_map"], **{v: field_string(F.col("_map"), n) for v, n in zip(values, names)})
+    passes = reduce(and_, [F.col(v).isNotNull() for v in values])
+    why = F.when(~passes, reject_reason(F.col("_map").isNull(), F.col("_map"), names))
+    return read.select(*keep, why.alias(reason),
+                       *[(F.when(passes, F.col(v)) if strict else F.col(v)).alias(n) for v, n in zip(values, names)])
 
 
 def stage_outcomes(df: DataFrame, path: str, reason: str = "reason",
@@ -143,29 +152,28 @@ def first_records(arrays: DataFrame, group: str = "dt", order: str = "doc_id",
 def decode_elements(elements: DataFrame, names: Sequence[str], keep: Sequence[str],
                     element: str = "element", reason: str = "reason") -> DataFrame:
     """Strictly decode object elements (variants) into string columns, like ``decode_objects``."""
-    obj = F.when(variant_kind(F.col(element)) == "OBJECT", F.col(element))
-    mapped = fenced(elements, keep, _bad=obj.isNull(), _map=as_map(obj))
-    why = reject_reason(F.col("_bad"), F.col("_map"), names)
-    return mapped.select(*keep, why.alias(reason),
-                         *[F.when(why.isNull(), field_string(F.col("_map"), n)).alias(n) for n in names])
+    return _read_fields(fenced(elements, keep, _map=as_map(F.col(element))), names, keep, reason)
 
 
 def pairs_to_rows(records: DataFrame, pairs: str = "pairs", names: Sequence[str] = METRIC_FIELDS,
-                  keep: Sequence[str] = ("record_id",), reason: str = "reason") -> DataFrame:
+                  keep: Sequence[str] = ("record_id",), reason: str = "reason", complete: bool = False) -> DataFrame:
     """Turn a list of {column, value} pairs into one wide row of the named fields.
 
     Names match exactly. A null list, or a name given by more than one pair, rejects the record
-    (``null_pairs`` / ``repeated_column``); a missing name or a null value gives a null field, and
-    other names are ignored. Output: ``keep``, ``reason`` (null when accepted), then the fields.
+    (``null_pairs`` / ``repeated_column``); a missing name or a null value gives a null field, or rejects
+    the record (``missing`` / ``null``) if it must be ``complete``. Other names are ignored. Output:
+    ``keep``, ``reason`` (null when accepted), then the fields.
     """
     def named(name: str):
         # A one-argument lambda: with two, Spark passes the element's index as the second.
         return lambda p: p.getField("column") == F.lit(name)
 
     matches = {n: F.filter(F.col(pairs), named(n)) for n in names}
-    repeated = F.greatest(*[F.size(m) > 1 for m in matches.values()]) if len(names) > 1 \
-        else F.size(matches[names[0]]) > 1
+    found = [F.size(m) for m in matches.values()]
     why = (F.when(F.col(pairs).isNull(), F.lit("null_pairs"))
-           .when(repeated, F.lit("repeated_column")))
+           .when(reduce(or_, [n > 1 for n in found]), F.lit("repeated_column")))
+    if complete:
+        why = why.when(reduce(or_, [n == 0 for n in found]), F.lit(MISSING)).when(
+            reduce(or_, [F.get(m, 0).getField("value").isNull() for m in matches.values()]), F.lit(NULL))
     values = [F.when(why.isNull(), F.get(m, 0).getField("value")).alias(n) for n, m in matches.items()]
     return records.select(*keep, why.alias(reason), *values)
