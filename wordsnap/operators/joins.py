@@ -35,37 +35,42 @@ def prefix_columns(df: DataFrame, prefix: str = "base_", exclude: Sequence[str]
 PAIRS_PER_TASK = 1_000_000
 
 
-def count_keys(side: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of each combination of ``keys``, as ``n``."""
-    return side.groupBy(*[quoted(k) for k in keys]).agg(F.count("*").alias("n"))
+def most_rows(df: DataFrame, keys: Sequence[str]) -> int:
+    """How many rows the most frequent combination of ``keys`` has."""
+    return df.groupBy(*[quoted(k) for k in keys]).count().agg(F.max("count")).first()[0] or 0
 
 
 def split_join(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str]], pairs_per_task: int = PAIRS_PER_TASK,
-               counts: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+               most_pairs: int | None = None) -> DataFrame:
     """Inner equi-join on ``keys`` (left name, right name) that splits keys by their number of pairs.
 
-    The keys of both sides are counted first, which moves one row for each key and task. If none has
-    more than ``pairs_per_task`` pairs, this is a plain join. Otherwise such a key is dealt over as many
-    tasks as it needs: its left rows one by one, while its right rows are copied to each. Every pairing
-    is still made exactly once. The counts are joined in, never collected, so there may be any number
-    of such keys. Both sides are read twice, so stage them if they are costly to make; a caller that
-    has the ``counts`` already (``count_keys`` of each side) saves the first reading.
+    If no key has more than ``pairs_per_task`` pairs, this is a plain join. That is known from
+    ``most_pairs``, which no key of the caller's exceeds, or from the most frequent key of each side.
+    Otherwise the keys of both sides are counted, and such a key is dealt over as many tasks as it needs:
+    its left rows one by one, while its right rows are copied to each. Every pairing is still made exactly
+    once. The counts are joined in, never collected, so there may be any number of such keys. Both sides
+    are read more than once, so stage them if they are costly to make.
 
     Column names of the two sides must differ, except for keys of the same name, which appear once.
     """
     names = [f"__key{i}" for i in range(len(keys))]
     lefts, rights = [k[0] for k in keys], [k[1] for k in keys]
-    left_counts, right_counts = counts or (count_keys(left, lefts), count_keys(right, rights))
-    tasks = F.ceil(F.col("__l") * F.col("__r") / F.lit(pairs_per_task)).cast("int")
-    splits = (left_counts.toDF(*names, "__l").join(right_counts.toDF(*names, "__r"), names)
-              .select(*names, F.least(tasks, F.col("__l").cast("int")).alias("__tasks")).where("__tasks > 1"))
+    twice = [r for le, r in keys if le == r]
 
     def keyed(side: DataFrame, columns: list[str]) -> DataFrame:
         return side.withColumns({k: F.col(quoted(c)) for c, k in zip(columns, names)})
 
-    twice = [r for le, r in keys if le == r]
-    if splits.isEmpty():
+    if most_pairs is None:
+        most_pairs = most_rows(left, lefts) * most_rows(right, rights)
+    if most_pairs <= pairs_per_task:
         return keyed(left, lefts).join(keyed(right, rights).drop(*twice), names).drop(*names)
+
+    def counted(side: DataFrame, columns: list[str], name: str) -> DataFrame:
+        return keyed(side, columns).groupBy(*names).agg(F.count("*").alias(name))
+
+    tasks = F.ceil(F.col("__l") * F.col("__r") / F.lit(pairs_per_task)).cast("int")
+    splits = (counted(left, lefts, "__l").join(counted(right, rights, "__r"), names)
+              .select(*names, F.least(tasks, F.col("__l").cast("int")).alias("__tasks")).where("__tasks > 1"))
     n = F.coalesce("__tasks", F.lit(1))
     dealt = keyed(left, lefts).join(splits, names, "left").withColumn("__part", F.pmod(F.monotonically_increasing_id(), n).cast("int"))
     copied = keyed(right, rights).join(splits, names, "left").withColumn("__part", F.explode(F.sequence(F.lit(0), n - 1)))

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from wordsnap.functions.patterns import digits_to_long
 from wordsnap.operators.joins import (
     compare_snapshots,
-    count_keys,
     flat_join,
     keys_on_one_side,
+    most_rows,
     nested_join,
     split_join,
 )
@@ -141,11 +141,11 @@ def runs_table(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "comparison_runs", ["run_id", "curr_dt", "base_dt"])
 
 
-def run_sides(records: DataFrame, runs: DataFrame, columns: Sequence[str] = METRIC_FIELDS) -> tuple[DataFrame, DataFrame]:
-    """``run_id`` and ``columns`` of each run's current records, and of its base records."""
+def run_sides(records: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``run_id`` and the five fields of each run's current records, and of its base records."""
     run_days = broadcast_if_small(runs.select("run_id", "curr_dt", "base_dt"), MAX_BROADCAST_RUNS)
     keyed = records.where(F.col("app_id").isNotNull())
-    current, base = (keyed.join(run_days, keyed["file_dt"] == run_days[day]).select("run_id", *columns)
+    current, base = (keyed.join(run_days, keyed["file_dt"] == run_days[day]).select("run_id", *METRIC_FIELDS)
                      for day in ("curr_dt", "base_dt"))
     return current, base
 
@@ -156,14 +156,13 @@ def compare_runs(records: DataFrame, runs: DataFrame, prefix: str = "base_") ->
     ``records`` holds conforming records with the file day in ``file_dt`` (ideally already
     materialised, since both sides read it); ``runs`` holds run_id, curr_dt, base_dt. Each side
     joins the records to the runs by day (runs are broadcast after a size check), and the two
-    sides meet in one shuffled join on (run_id, app_id). Apps are counted by day, not by run: a day
-    serves many runs.
+    sides meet in one shuffled join on (run_id, app_id). How often an app comes
+    up is counted by day, as a day serves many runs.
     """
     cur, bas = run_sides(records, runs)
-    daily = write_and_read(count_keys(records, ["file_dt", "app_id"]), new_work_dir(records.sparkSession, "apps_by_day"))
-    counts = run_sides(daily, runs, ["app_id", "n"])
     bas = bas.select(F.col("run_id").alias("_run"), *[F.col(c).alias(prefix + c) for c in METRIC_FIELDS])
-    joined = split_join(cur, bas, [("run_id", "_run"), ("app_id", prefix + "app_id")], counts=counts)
+    joined = split_join(cur, bas, [("run_id", "_run"), ("app_id", prefix + "app_id")],
+                        most_pairs=most_rows(records, ["file_dt", "app_id"]) ** 2)
     return joined.select("run_id", *METRIC_FIELDS, *[prefix + c for c in METRIC_FIELDS])
 
 
