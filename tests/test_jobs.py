@@ -49,6 +49,7 @@ def duck(folder, sql, views):
     (T.top_words, T.TOP_WORDS_SQL, ["text_lines"]),
     (T.word_count_case_folded, T.WORD_COUNT_CASE_FOLDED_SQL, ["text_lines"]),
     (T.line_frequency, T.LINE_FREQUENCY_SQL, ["text_lines"]),
+    (T.collocations, T.COLLOCATIONS_SQL, ["text_lines"]),
     (T.word_count_documents, T.WORD_COUNT_DOCUMENTS_SQL, ["documents"]),
 ])
 def test_text_jobs_match_duckdb(spark, folder, job, sql, views):

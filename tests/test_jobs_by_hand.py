@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import gzip
 import json
@@ -10,11 +11,13 @@ import os
 from collections import Counter, defaultdict
 
 import brute
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import regex
 
 from wordsnap.plans import metric_jobs as M
+from wordsnap.plans import report_jobs as R
 from wordsnap.plans import snapshot_jobs as S
 from wordsnap.plans import source_jobs as I
 from wordsnap.plans import store_jobs as J
@@ -117,6 +120,86 @@ def test_top_movers(spark, folder, latest):
     assert bag(M.top_movers_per_run(spark, folder).collect()) == bag(expected)
 
 
+def test_summaries_of_runs(spark, folder, latest):
+    days = defaultdict(dict)
+    for (day, app), record in latest.items():
+        days[day][app] = number(record["dau"])
+    expected = []
+    for run in table(folder, "comparison_runs"):
+        current, base = days[run["curr_dt"]], days[run["base_dt"]]
+        both = current.keys() & base.keys()
+        counted = [app for app in both if None not in (current[app], base[app])]
+        expected.append((run["run_id"], len(both), len(current) - len(both), len(base) - len(both),
+                         sum(current[a] for a in counted), sum(base[a] for a in counted)))
+    assert bag(R.summarize_runs(spark, folder).collect()) == bag(expected)
+
+
+def test_restated_comparisons(spark, folder, conforming, tmp_path):
+    def compared(run, moment):
+        best = {}
+        for row, record in conforming:
+            if moment is None or row["loaded_at"] <= moment:
+                key = record["dt"], record["app_id"]
+                best[key] = max(best.get(key, ()), (row["loaded_at"], row["rec_id"], tuple(record[m] for m in R.METRICS)))
+        apps = {app for day, app in best if day == run["curr_dt"]} & {app for day, app in best if day == run["base_dt"]}
+        return {app: [(best[run["curr_dt"], app][2][i], best[run["base_dt"], app][2][i]) for i in range(3)] for app in apps}
+
+    # The runs again, requested at times between which many records were loaded.
+    runs = table(folder, "comparison_runs")[:8]
+    loads = sorted(row["loaded_at"] for row, _ in conforming)
+    for i, run in enumerate(runs):
+        run["requested_at"] = loads[(i + 1) * len(loads) // 9]
+    os.symlink(f"{folder}/metric_lines.parquet", tmp_path / "metric_lines.parquet")
+    pq.write_table(pa.Table.from_pylist(runs), tmp_path / "comparison_runs.parquet")
+    expected = []
+    for run in runs:
+        first, now = compared(run, run["requested_at"]), compared(run, None)
+        for app, figures in now.items():
+            for field, then, current in zip(R.METRICS, first.get(app, [(None, None)] * 3), figures):
+                if then != current:
+                    expected.append((run["run_id"], app, field, *then, *current))
+    assert expected and bag(R.restated_comparisons(spark, str(tmp_path)).collect()) == bag(expected)
+    assert R.restated_comparisons(spark, folder).columns == ["run_id", "app_id", "field", "first_value", "first_base_value", "value", "base_value"]
+
+
+def test_days_against_the_week_before(spark, folder, latest):
+    def date(text):
+        try:
+            return dt.date(2026, int(text[:2]), int(text[2:])) if len(text) == 4 and text.isascii() and text.isdigit() else None
+        except ValueError:
+            return None
+
+    values = {(app, date(day)): number(record["dau"]) for (day, app), record in latest.items() if date(day) and number(record["dau"]) is not None}
+    expected = []
+    for (app, day), users in values.items():
+        week = [values[app, day - dt.timedelta(i)] for i in range(1, 8) if (app, day - dt.timedelta(i)) in values]
+        if week:
+            mean = sum(week) / len(week)
+            expected.append((app, f"{day:%m%d}", users, len(week), mean, users / mean if mean else None))
+    assert bag(R.compare_with_trailing_week(spark, folder).collect()) == bag(expected)
+
+
+def test_the_word_index_gives_back_every_line(spark, folder, scratch):
+    lines = table(folder, "text_lines")
+    expected = []
+    for row in lines:
+        places = defaultdict(list)
+        for i, word in enumerate(regex.findall("[A-Za-z0-9_]+", row["line"] or ""), 1):
+            places[word].append(i)
+        expected += [(word, row["line_id"], row["file_name"], row["line_no"], tuple(at)) for word, at in places.items()]
+    got = T.word_index(spark, folder).collect()
+    assert Counter((*r[:4], tuple(r.positions)) for r in got) == Counter(expected)
+
+
+def test_phrases_are_found_in_the_index(spark, scratch):
+    lines = spark.createDataFrame([(1, "f", 1, "to be, or not to be"), (2, "f", 2, "be to be to"), (3, "g", 1, None), (4, "g", 2, "To be")],
+                                  "line_id long, file_name string, line_no long, line string")
+    T.store_word_index(lines, scratch + "/index")
+    find = lambda *words: sorted((r.line_id, r.positions) for r in T.find_phrase(spark, scratch + "/index", *words).collect())
+    assert find("to", "be") == [(1, [1, 5]), (2, [2])] and find("to", "be", "to") == [(2, [2])]
+    assert find("be") == [(1, [2, 6]), (2, [1, 3]), (4, [2])] and find("or", "be") == find("none") == []
+
+
 def test_stored_days_are_compared_from_their_files(spark, folder, latest):
     sides = [[record for (day, _), record in latest.items() if day == wanted] for wanted in ("0315", "0308")]
     expected = [(*row, total(row[1], row[6])) for row in brute.compare(*sides)

@@ -19,7 +19,7 @@ from wordsnap.operators.counting import (
     word_count as count_words,
 )
 from wordsnap.session import new_work_dir
-from wordsnap.sources.tables import read_table, write_and_read
+from wordsnap.sources.tables import broadcast_if_small, read_table, write_and_read
 from wordsnap.sources.text import document_lines
 
 
@@ -173,3 +173,72 @@ toks AS (
   FROM lines)
 SELECT word, count(*) AS cnt FROM toks GROUP BY word
 """
+
+
+#: Distinct words whose counts are sent to every executor at most.
+MAX_BROADCAST_WORDS = 1_000_000
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of words that follow each other in a line, and how much more often than by chance.
+
+    Returns first, second, cnt, n_first (pairs starting with the first word), n_second (pairs ending with the second)
+    and lift, which is cnt times all pairs over n_first times n_second.
+    """
+    words = text_lines(spark, folder, "line").select(word_tokens("line").alias("words"))
+    n = F.greatest(F.size("words") - 1, F.lit(0))
+    pairs = words.select(F.explode(F.arrays_zip(F.slice("words", 1, n).alias("first"), F.slice("words", 2, n).alias("second"))).alias("pair"))
+    counts = pairs.groupBy(F.col("pair")["first"].alias("first"), F.col("pair")["second"].alias("second")).agg(F.count("*").alias("cnt"))
+    counts = write_and_read(counts, new_work_dir(spark, "collocations"))
+    total = counts.agg(F.sum("cnt")).first()[0] or 0
+
+    def sums(word: str) -> DataFrame:
+        return broadcast_if_small(counts.groupBy(word).agg(F.sum("cnt").alias(f"n_{word}")), MAX_BROADCAST_WORDS)
+
+    lift = F.col("cnt").cast("double") * F.lit(float(total)) / (F.col("n_first").cast("double") * F.col("n_second"))
+    return counts.join(sums("first"), "first").join(sums("second"), "second").select(
+        "first", "second", "cnt", "n_first", "n_second", lift.alias("lift"))
+
+
+# DuckDB statement of collocations over the table text_lines.
+COLLOCATIONS_SQL = """
+WITH words AS (SELECT regexp_extract_all(line, '\\w+') AS w FROM text_lines),
+pairs AS (SELECT unnest(list_zip(w[:-2], w[2:])) AS p FROM words WHERE len(w) > 1),
+counts AS (SELECT p[1] AS first, p[2] AS second, count(*) AS cnt FROM pairs GROUP BY ALL)
+SELECT first, second, cnt, CAST(sum(cnt) OVER (PARTITION BY first) AS BIGINT) AS n_first,
+       CAST(sum(cnt) OVER (PARTITION BY second) AS BIGINT) AS n_second,
+       CAST(cnt AS DOUBLE) * (sum(cnt) OVER ()) / (CAST(n_first AS DOUBLE) * n_second) AS lift
+FROM counts
+"""
+
+
+def store_word_index(lines: DataFrame, path: str) -> None:
+    """Write where every word stands in ``lines`` (line_id, file_name, line_no, line), replacing the table at ``path``.
+
+    The rows are word, line_id, file_name, line_no and positions (from 1, ascending). They are sorted by word over all
+    files, so that looking one up reads only the parts of the files that can hold it. A frequent word is dealt over several.
+    """
+    place = ["line_id", "file_name", "line_no"]
+    words = lines.select(*place, F.posexplode(word_tokens("line")).alias("at", "word"))
+    # Grouping by the same columns moves nothing again.
+    dealt = words.repartitionByRange("word", "line_id")
+    index = dealt.groupBy("word", "line_id").agg(F.first("file_name").alias("file_name"), F.first("line_no").alias("line_no"),
+                                                 F.array_sort(F.collect_list(F.col("at") + 1)).alias("positions"))
+    index.sortWithinPartitions("word", "line_id").write.mode("overwrite").parquet(path)
+
+
+def find_phrase(spark: SparkSession, path: str, *words: str) -> DataFrame:
+    """Where a word, or several in a row, stand by the index at ``path``: line_id, file_name, line_no, positions (of the first)."""
+    index = spark.read.parquet(path)
+    found = index.where(F.col("word") == words[0]).drop("word")
+    for i, word in enumerate(words[1:], 1):
+        later = index.where(F.col("word") == word).select("line_id", F.transform("positions", lambda p: p - F.lit(i)).alias("starts"))
+        found = found.join(later, "line_id").withColumn("positions", F.array_intersect("positions", "starts")).drop("starts")
+    return found.where(F.size("positions") > 0)
+
+
+def word_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored index of all text lines: word, line_id, file_name, line_no, positions."""
+    path = new_work_dir(spark, "word_index")
+    store_word_index(text_lines(spark, folder, "line_id", "file_name", "line_no", "line"), path)
+    return spark.read.parquet(path)
