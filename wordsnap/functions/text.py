@@ -22,9 +22,6 @@ WORD_PATTERN = r"\w+"
 # Unicode-aware words: letters, combining marks, decimal digits and connector punctuation.
 UNICODE_WORD_PATTERN = r"[\p{L}\p{M}\p{Nd}\p{Pc}]+"
 
-# Line ends inside a document: CRLF, CR or LF.
-LINE_BREAK_PATTERN = r"\r\n|\r|\n"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -57,8 +54,8 @@ def fold_ascii_case(word: Column | str) -> Column:
 def split_lines(text: Column | str) -> Column:
     """Lines of a document: each CRLF, CR or LF ends one line; nothing follows a final break."""
     text = _col(text)
-    # A final break ends the last line rather than starting an empty one, so drop one trailing
-    # break before splitting; split keeps the empty lines between two breaks.
-    body = F.regexp_replace(text, r"(\r\n|\r|\n)\z", "")
-    lines = F.split(body, LINE_BREAK_PATTERN, -1)
-    return F.when(text.isNull() | (text == ""), F.array().cast("array<string>")).otherwise(lines)
+    # Plain replacements and a one-character split are several times faster than a pattern of all breaks.
+    unified = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    # A final break ends the last line rather than starting an empty one.
+    body = F.when(unified.endswith("\n"), F.left(unified, F.length(unified) - 1)).otherwise(unified)
+    return F.when(text.isNull() | (text == ""), F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
