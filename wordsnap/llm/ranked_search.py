@@ -22,7 +22,7 @@ from wordsnap.llm.steps import map_groups, staged
 from wordsnap.sources.tables import broadcast_if_small
 
 #: ASCII letters and digits, and all characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 #: Documents in a shard, about.
 SHARD_DOCS = 1 << 15
 #: Documents of one packed block of a list.
@@ -210,7 +210,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     sizes = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-    n_docs, n_words = docs.select(sizes.alias("n")).where("n > 0").agg(F.count("*"), F.sum("n")).first()
+    n_docs, n_words = docs.select(sizes.alias("n")).agg(F.count_if(F.col("n") > 0), F.sum("n")).first()
     if not n_docs:
         return docs.sparkSession.createDataFrame([], "item_id long, rank int, doc_id long, score long")
 
