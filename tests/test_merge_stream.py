@@ -13,7 +13,9 @@ from wordsnap.plans.store_jobs import SNAPSHOT_SCHEMA, day_partition, merge_metr
 from wordsnap.streaming.jobs import (
     METRIC_LINES_SCHEMA,
     TEXT_LINES_SCHEMA,
+    compact_counts,
     file_stream,
+    publish_by_batch,
     published_comparison,
     published_counts,
     published_window_counts,
@@ -124,6 +126,23 @@ def test_streaming_word_count_survives_a_restart(spark, scratch):
     assert dict(published_counts(spark, table).collect()) == {"a": 3, "b": 2, "": 2, "c": 1}
 
 
+def test_compacted_updates_are_not_read_again(spark, scratch):
+    table = scratch + "/table"
+    publish = publish_by_batch(table)
+    for i, pairs in enumerate([[("a", 1), ("b", 1)], [("a", 3)], [("c", 1), ("b", 2)]]):
+        publish(counts(spark, pairs), i)
+        if i < 2:
+            compact_counts(spark, table)
+            # The updates so far are in the stored counts, so their files may go.
+            shutil.rmtree(f"{table}/batch_id={i}") if i == 0 else None
+    assert dict(published_counts(spark, table).collect()) == {"a": 3, "b": 2, "c": 1}
+    publish(counts(spark, [("c", 1), ("b", 2)]), 2)
+    assert dict(published_counts(spark, table).collect()) == {"a": 3, "b": 2, "c": 1}
+    compact_counts(spark, table)
+    publish(counts(spark, [("a", 4)]), 3)
+    assert dict(published_counts(spark, table).collect()) == {"a": 4, "b": 2, "c": 1}
+
+
 def test_windowed_word_count_counts_late_lines(spark, scratch):
     t = dt.datetime(2026, 3, 1, 10, 30)
     inbox, table, ckpt = scratch + "/in", scratch + "/table", scratch + "/ckpt"

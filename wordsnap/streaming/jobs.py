@@ -20,10 +20,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordsnap.operators.counting import explode_tokens, word_count
 from wordsnap.operators.joins import compare_snapshots
+from wordsnap.operators.merge import read_or_none
+from wordsnap.session import new_work_dir
 from wordsnap.sources.records import METRIC_FIELDS, decode_objects
+from wordsnap.sources.tables import write_and_read
 
 TEXT_LINES_SCHEMA = ("line_id bigint, file_name string, line_no bigint, line string, "
                      "written_at timestamp_ntz, ingested_at timestamp_ntz")
+#: Keys of the counts that ``start_windowed_word_count`` publishes.
+WINDOW_KEYS = ("window_start", "window_end", "word")
 METRIC_LINES_SCHEMA = ("rec_id bigint, source_file string, dt string, line_no bigint, json string, "
                        "loaded_at timestamp_ntz")
 
@@ -60,10 +65,36 @@ def start_word_count(lines: DataFrame, table: str, checkpoint: str, available_no
     return _start(word_count(lines), publish_by_batch(table), checkpoint, "update", available_now)
 
 
+def _updates(spark: SparkSession, table: str) -> DataFrame:
+    """The published updates that count: the last compacted state, if there is one, and what came after it."""
+    updates = spark.read.parquet(table)
+    compacted = read_or_none(spark, _compacted(table), updates.schema)
+    if compacted is None:
+        return updates
+    last = compacted.agg(F.max("batch_id")).first()[0]
+    return compacted.where(F.col("batch_id") == last).unionByName(updates.where(F.col("batch_id") > last))
+
+
+def _compacted(table: str) -> str:
+    return table.rstrip("/") + "_compacted"
+
+
 def published_counts(spark: SparkSession, table: str, keys: Sequence[str] = ("word",)) -> DataFrame:
     """Current counts from a table of published updates: the latest count of each key."""
-    updates = spark.read.parquet(table)
-    return updates.groupBy(*keys).agg(F.max_by("cnt", "batch_id").alias("cnt"))
+    return _updates(spark, table).groupBy(*keys).agg(F.max_by("cnt", "batch_id").alias("cnt"))
+
+
+def compact_counts(spark: SparkSession, table: str, keys: Sequence[str] = ("word",)) -> None:
+    """Store the current counts next to a table of updates, so that reading it scans only the updates since.
+
+    Run it now and then, also while the stream is running. One that is stopped leaves the last stored
+    counts in force.
+    """
+    last = spark.read.parquet(table).agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return
+    counts = _updates(spark, table).where(F.col("batch_id") <= last).groupBy(*keys).agg(F.max_by("cnt", "batch_id").alias("cnt"))
+    publish_by_batch(_compacted(table))(write_and_read(counts, new_work_dir(spark, "compact_counts")), last)
 
 
 def start_windowed_word_count(lines: DataFrame, table: str, checkpoint: str, window: str = "1 hour",
@@ -85,8 +116,7 @@ def start_windowed_word_count(lines: DataFrame, table: str, checkpoint: str, win
 
 def published_window_counts(spark: SparkSession, table: str) -> DataFrame:
     """Current per-window counts: window_start, window_end, word, cnt."""
-    updates = spark.read.parquet(table)
-    return updates.groupBy("window_start", "window_end", "word").agg(F.max_by("cnt", "batch_id").alias("cnt"))
+    return published_counts(spark, table, WINDOW_KEYS)
 
 
 def decode_metric_stream(records: DataFrame) -> DataFrame:
