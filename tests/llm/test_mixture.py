@@ -77,5 +77,15 @@ def test_mix_repeats_whole_rows(spark):
     assert mix.count() == sum(r.times for r in mix_plan(docs).collect())
 
 
+def test_columns_of_any_name_stay(spark):
+    names = ["Size", "source_size", "TARGET", "times", "taken", "_order", "_part", "_key", "_n", "_copy", "_quota", "_passes", "_given_0", "a.b"]
+    docs = spark.createDataFrame([(i, "a b", "s", *(f"{name} {i}" for name in names)) for i in range(4)],
+                                 ["doc_id", "text", "source", *names])
+    assert set(mix_documents(docs).collect()) == set(docs.collect()) and mix_documents(docs).columns == docs.columns
+    plan = mix_plan(docs)
+    assert {(r.size, r.source_size, r._order[:6], r["a.b"][:3]) for r in plan.collect()} == {(2, 8, "_order", "a.b")}
+    assert plan.columns == ["doc_id", "text", "source", *names[5:], "size", "source_size", "target", "times", "taken"]
+
+
 def test_empty_table(spark):
     assert mix_plan(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0

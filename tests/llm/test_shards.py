@@ -56,6 +56,14 @@ def test_a_text_above_an_even_share_gets_a_shard(spark):
     assert max(sums[i] for i in (1, 2, 3)) - min(sums[i] for i in (1, 2, 3)) <= 20
 
 
+def test_columns_of_any_name(spark):
+    names = ["_start", "_part", "_n", "_given_1", "a.b", "Slot", "size", "LAW", "grown_Shard"]
+    docs = spark.createDataFrame([(i, f"text {i}", *(f"{name} {i}" for name in names)) for i in range(9)], ["doc_id", "text", *names])
+    got = shard_documents(docs, 3)
+    assert got.columns == ["doc_id", "text", *names[:5], "size", "text_crc32", "law", "shard", "slot", "grown_shard"]
+    assert {tuple(r)[:7] for r in got.collect()} == {tuple(r)[:7] for r in docs.collect()}
+
+
 def test_open_ranges_bound_the_capacity():
     ranges = Ranges([("00", 10, 1), ("01", 30, 5), ("02", 8, 1)])
     assert ranges.capacity(2, True) == 24 and ranges.capacity(2, False) == 38

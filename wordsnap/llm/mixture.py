@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordsnap.llm.spans import WORD, with_columns_last
+from wordsnap.llm.spans import WORD, SetAside
 from wordsnap.llm.steps import staged
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -98,17 +98,12 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most:
     return level.select("source", "source_size", F.least("limit", F.coalesce(F.col("level") * F.col("weight"), "limit")).alias("target"))
 
 
-def mix_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MAX_REPEATS, seed: int = 17) -> DataFrame:
-    """``docs`` with ``size``, ``source_size``, ``target``, ``times`` and ``taken``.
-
-    ``docs`` has ``doc_id``, ``text`` and ``source``; all its columns stay, but for those of the
-    same names as the added ones. ``size`` counts the words of the text, none for a null. ``times``
-    is how often the mix takes the document, and ``taken`` the words that this makes. Documents
-    without words are taken as often as the whole source. Equal rows and seeds give equal results.
-    """
+def planned_mix(docs: DataFrame, given: SetAside, weights: tuple[float, ...], most: int, seed: int) -> DataFrame:
+    """The columns set aside as ``given``, with ``size``, ``source_size``, ``target`` and ``times``."""
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
     order = F.xxhash64(F.lit(seed), "doc_id")
-    sized = with_columns_last(docs, {"size": size, "_order": order, "_part": F.pmod(order, F.lit(PARTS)).cast("int"), "_key": _source_key()})
+    sized = docs.select(*given.columns, F.col("doc_id").alias("doc_id"), F.col("source").alias("source"), size.alias("size"), order.alias("_order"),
+                        F.pmod(order, F.lit(PARTS)).cast("int").alias("_part"), _source_key().alias("_key"))
     counts = staged(sized.groupBy("source", "size", "_part").agg(F.count("*").alias("_n")), "mixture")
     lengths = counts.groupBy("source", "size").agg(F.sum("_n").alias("n"))
     sizes = lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
@@ -132,10 +127,21 @@ def mix_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int =
     # The join deals the texts out by the columns that the ranks need too, so they move once.
     planned = sized.join(staged(picks, "mixture"), ["_key", "size", "_part"])
     rank = F.row_number().over(Window.partitionBy("_key", "size", "_part").orderBy("_order", "doc_id"))
-    planned = planned.withColumn("times", F.col("_passes") + (rank <= F.col("_quota")).cast("long"))
-    own = [c for c in docs.columns if c.lower() not in ("size", "source_size", "target", "times", "taken")]
-    return planned.select(*(F.col(f"`{c}`") for c in own), "size", "source_size", "target", "times",
-                          (F.col("size") * F.col("times")).alias("taken"))
+    return planned.withColumn("times", F.col("_passes") + (rank <= F.col("_quota")).cast("long"))
+
+
+def mix_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MAX_REPEATS, seed: int = 17) -> DataFrame:
+    """``docs`` with ``size``, ``source_size``, ``target``, ``times`` and ``taken``.
+
+    ``docs`` has ``doc_id``, ``text`` and ``source``; all its columns stay, but for those that share a
+    name, in any case, with the added ones. ``size`` counts the words of the text, none for a null. ``times``
+    is how often the mix takes the document, and ``taken`` the words that this makes. Documents
+    without words are taken as often as the whole source. Equal rows and seeds give equal results.
+    """
+    given = SetAside(docs)
+    plan = planned_mix(docs, given, weights, most, seed)
+    added = ["size", "source_size", "target", "times"]
+    return plan.select(*given.restored(*added, "taken"), *added, (F.col("size") * F.col("times")).alias("taken"))
 
 
 def _source_key() -> Column:
@@ -153,10 +159,10 @@ def _same_source(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MAX_REPEATS, seed: int = 17) -> DataFrame:
-    """The mix itself: each of ``docs`` as many times as it is taken, with its own columns."""
-    plan = mix_plan(docs, weights, most, seed)
-    repeated = plan.where("times > 0").withColumn("_copy", F.explode(F.expr("sequence(1, times)")))
-    return repeated.select(*(F.col(f"`{c}`") for c in docs.columns))
+    """The mix itself: each of ``docs`` as many times as it is taken, with all its own columns and values."""
+    given = SetAside(docs)
+    plan = planned_mix(docs, given, weights, most, seed).where("times > 0")
+    return plan.withColumn("_copy", F.explode(F.expr("sequence(1, times)"))).select(*given.restored())
 
 
 def mixed_sources(spark, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordsnap.llm.spans import with_columns_last
+from wordsnap.llm.spans import SetAside
 from wordsnap.llm.steps import staged
 
 SHARDS = 16
@@ -132,8 +132,8 @@ def plan_shards(groups: DataFrame, shards: int) -> tuple[list[str], list[str]]:
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``docs`` with ``size``, ``text_crc32``, ``law``, ``shard``, ``slot`` and ``grown_shard``.
 
-    ``docs`` has ``doc_id`` and ``text``; all its columns stay, but for those of the same names as
-    the added ones. Sizes of shards (UTF-8 bytes of the text, plus 1) are near equal, and equal texts
+    ``docs`` has ``doc_id`` and ``text``; all its columns stay, but for those that share a name, in
+    any case, with the added ones. Sizes of shards (UTF-8 bytes of the text, plus 1) are near equal, and equal texts
     share a shard; a null counts as an empty text. A text that makes up more than an even share of
     all bytes has a shard to itself and its copies. Slots number the rows of a shard from 0, without
     a gap. ``grown_shard`` is null: with one more shard, every cut may move.
@@ -147,15 +147,15 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     for i, one in enumerate(alone):
         shard = F.when(key == one, i).otherwise(shard)
     part = F.pmod(F.xxhash64("doc_id"), F.lit(SLOT_PARTS)).cast("int")
-    placed = with_columns_last(docs, {"size": size, "text_crc32": F.crc32(F.coalesce("text", F.lit("")).cast("binary")),
-                                      "law": F.lit("bytes"), "shard": shard, "_part": part})
+    given = SetAside(docs)
+    added = {"size": size, "text_crc32": F.crc32(F.coalesce("text", F.lit("")).cast("binary")), "law": F.lit("bytes"), "shard": shard}
+    placed = docs.select(*given.columns, F.col("doc_id").alias("doc_id"), part.alias("_part"), *(value.alias(name) for name, value in added.items()))
     counts = placed.groupBy("shard", "_part").agg(F.count("*").alias("_n"))
     before = F.sum("_n").over(Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
     starts = counts.select("shard", "_part", F.coalesce(before, F.lit(0)).alias("_start"))
     rank = F.row_number().over(Window.partitionBy("shard", "_part").orderBy("doc_id", "text_crc32"))
     numbered = placed.join(starts, ["shard", "_part"]).withColumn("slot", F.col("_start") + rank - 1)
-    names = [c for c in placed.columns if c not in ("_part", "slot", "grown_shard")]
-    return numbered.select(*(F.col(f"`{c}`") for c in names), "slot", F.lit(None).cast("int").alias("grown_shard"))
+    return numbered.select(*given.restored(*added, "slot", "grown_shard"), *added, "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def sharded_documents(spark, sf_dir: str) -> DataFrame:
