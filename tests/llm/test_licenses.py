@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import re
 
-from wordsnap.llm.licenses import NAMES, PHRASES, SENTENCES, detect_licenses, licenses_of_documents, signature_rules
+from pyspark.sql import functions as F
+
+from wordsnap.llm.licenses import NAMES, PHRASES, SENTENCES, detect_licenses, licenses_of_documents, not_within_earlier, signature_rules
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -80,6 +83,22 @@ def test_each_alternative_is_found_by_itself(spark):
     assert [pair for i, pair in enumerate(texts) if pair[0] not in got[i]] == []
 
 
+def test_places_within_those_of_earlier_rules(spark):
+    rng = random.Random(6)
+    texts = [[(rng.randrange(9), a := rng.randrange(60), a + rng.randrange(1, 12)) for _ in range(rng.randrange(40))] for _ in range(60)]
+    kind = "array<struct<rank:int,label:string,weight:double,start:int,end:int,found:string>>"
+    docs = spark.createDataFrame([(i, [(rank, "x", 1.0, a, b, "") for rank, a, b in own]) for i, own in enumerate(texts)], f"i int, places {kind}")
+    for i, got in docs.select("i", not_within_earlier(F.col("places"))).collect():
+        left = [x for x in texts[i] if not any(o[0] < x[0] and o[1] <= x[1] and o[2] >= x[2] for o in texts[i])]
+        assert sorted((x.rank, x.start, x.end) for x in got) == sorted(left)
+
+
+def test_text_with_thousands_of_statements(spark):
+    text = "Under the GNU Lesser General Public License v3, or the MIT license. " * 8000
+    (got,) = detect_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert len(got.detections) == 16_000 and {x.label for x in got.detections} == {"lgpl", "mit"}
+
+
 def test_every_rule_has_its_keyword_in_its_pattern():
     rules = signature_rules()
     assert len(rules) > 200

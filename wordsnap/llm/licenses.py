@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordsnap.llm.spans import ascii_lower, match_spans
+from wordsnap.llm.spans import ascii_lower, computed_once, count_before, match_spans
 
 #: Words are runs of digits, letters and all characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -157,6 +157,30 @@ def rule_table() -> Column:
                      for i, (label, word, text, weight) in enumerate(signature_rules())))
 
 
+def not_within_earlier(places: Column) -> Column:
+    """The ``places`` that lie within no place of an earlier rule, by where they start.
+
+    Sorted by start and then from the longest on, a place comes behind all that it lies within, and none of
+    these starts further before it than the longest place is long. Only that stretch is searched.
+    """
+    by_start = F.array_sort(F.transform(places, lambda x: F.struct(
+        x["start"].alias("start"), (-x["end"]).alias("longest"), x["rank"].alias("rank"), x["label"].alias("label"),
+        x["weight"].alias("weight"), x["end"].alias("end"), x["found"].alias("found"))))
+    reach = F.array_max(F.transform(places, lambda x: x["end"] - x["start"]))
+
+    def outer(state: Column) -> Column:
+        spans = state["spans"]
+
+        def stands(one: Column, i: Column) -> Column:
+            first = count_before(spans, lambda other: other["start"] < one["start"] - state["reach"])
+            return ~F.exists(F.slice(spans, first + 1, i - first), lambda other: (other["rank"] < one["rank"]) & (other["end"] >= one["end"]))
+
+        return F.filter(spans, stands)
+
+    kept = computed_once(F.struct(by_start.alias("spans"), reach.alias("reach")), outer)
+    return F.transform(kept, lambda x: F.struct(*(x[name].alias(name) for name in ("rank", "label", "weight", "start", "end", "found"))))
+
+
 def detect_licenses(docs: DataFrame) -> DataFrame:
     """The license statements of each of ``docs``, which has ``doc_id`` and ``text``.
 
@@ -191,10 +215,8 @@ def detect_licenses(docs: DataFrame) -> DataFrame:
             rule["rank"].alias("rank"), rule["label"].alias("label"), rule["weight"].alias("weight"),
             span["start"].alias("start"), span["end"].alias("end"), span["found"].alias("found")))))
     matched = joined.select("doc_id", "n_words", places.alias("phrase_at"), labels.alias("phrase_labels"), found.alias("all"))
-    wins = F.filter("all", lambda one: ~F.exists("all", lambda other: (other["rank"] < one["rank"])
-                                                 & (other["start"] <= one["start"]) & (other["end"] >= one["end"])))
     none = lambda column, kind: F.coalesce(column, F.array().cast(kind)).alias(column)
-    return (matched.withColumn("detections", wins).select(
+    return (matched.withColumn("detections", not_within_earlier(F.col("all"))).select(
         "doc_id", "n_words", none("phrase_at", "array<int>"), none("phrase_labels", "array<string>"),
         none("detections", "array<struct<rank:int,label:string,weight:double,start:int,end:int,found:string>>")))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordsnap.llm.spans import ascii_lower, match_spans
+from wordsnap.llm.spans import ascii_lower, computed_once, count_before, match_spans
 from wordsnap.llm.steps import staged
 from wordsnap.sources.tables import broadcast_if_small
 
@@ -34,7 +34,7 @@ DATE = r"^(?:[0-9]{4}[-./][0-9]{1,2}[-./][0-9]{1,2}|[0-9]{1,2}[-./][0-9]{1,2}[-.
 #: Shorter numbers and dates are known to be of no kind.
 LEAST_DIGITS, OTHER = 6, len(PATTERNS)
 #: Distinct seeds of a kind that a context needs, and their share of all its values of a known kind.
-LEAST_SUPPORT, LEAST_SHARE, ROUNDS = 5, 0.8, 3
+LEAST_SUPPORT, LEAST_SHARE = 5, 0.8
 BROADCAST_ROWS = 100_000
 
 
@@ -89,6 +89,19 @@ def values_in_context(found: Column, pieces: Column) -> Column:
     return F.transform(F.filter(zipped, lambda x: x["span"].isNotNull()), beside)
 
 
+def known_kind(value: Column, by_kind: Column) -> Column:
+    """The rank of the first of the known spans that ``value`` touches, or null.
+
+    ``by_kind`` holds the spans of each kind. Spans of one kind do not overlap, so only the first that ends
+    behind the start of ``value`` needs a look.
+    """
+    def first(spans: Column) -> Column:
+        span = F.get(spans, count_before(spans, lambda x: x["end"] <= value["start"]))
+        return F.when(span["start"] < value["end"], span)
+
+    return F.array_min(F.transform(by_kind, first))["rank"]
+
+
 def may_be(given: Column) -> Column:
     """Whether a ``value`` has the form of the kind with rank ``given``; every IP address is found by its own pattern."""
     n = F.char_length("value")
@@ -100,20 +113,22 @@ def trusted_contexts(values: DataFrame) -> DataFrame:
     """``context``, ``address``, ``given`` (the rank of a kind) and ``share`` of the contexts that stand for one kind.
 
     ``values`` has a row for each occurrence: ``context``, ``value``, ``address``, and ``rank`` of the kind
-    it is known to be of, or null. Unknown values count neither for nor against a context.
+    it is known to be of, or null. Unknown values count neither for nor against a context. The search ends
+    when trusted contexts hold no value that is still unknown.
     """
     graph = staged(values.groupBy("context", "address", "value").agg(F.min("rank").alias("rank")), "personal-data")
-    for left in reversed(range(ROUNDS)):
+    while True:
         by_kind = [F.struct(F.count(F.when(F.col("rank") == i, 1)).alias("support"), F.lit(i).alias("given")) for i in range(len(KINDS))]
         scored = (graph.where("rank is not null").groupBy("context", "address")
                   .agg(F.greatest(*by_kind).alias("best"), F.count("*").alias("n"))
                   .select("context", "address", "best.*", (F.col("best.support") / F.col("n")).alias("share")))
         trusted = staged(scored.where((F.col("share") >= LEAST_SHARE) & (F.col("support") >= LEAST_SUPPORT)), "personal-data")
-        if not left or trusted.isEmpty():
-            return trusted
         unknown = graph.where("rank is null")
         reached = (unknown.join(broadcast_if_small(trusted, BROADCAST_ROWS), ["context", "address"]).where(may_be(F.col("given")))
                    .groupBy("value").agg(F.max(F.struct("share", "support", "given")).alias("best")).select("value", "best.given"))
+        reached = staged(reached, "personal-data")
+        if reached.isEmpty():
+            return trusted
         now = unknown.join(reached, "value", "left").select("context", "address", "value", F.col("given").alias("rank"))
         graph = staged(graph.where("rank is not null").select("context", "address", "value", "rank").union(now), "personal-data")
 
@@ -130,10 +145,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     scanned = docs.select("doc_id", known_spans(text).alias("known"), match_spans(text, F.lit(VALUE)).alias("found"),
                           F.split(text, F.lit(VALUE), F.lit(-1)).alias("pieces"))
     scanned = staged(scanned.select("doc_id", "known", values_in_context(F.col("found"), F.col("pieces")).alias("values")), "personal-data")
-    each = scanned.select("doc_id", "known", F.explode("values").alias("x")).select("doc_id", "x.*", F.filter(
-        "known", lambda k: (k["start"] < F.col("x.end")) & (k["end"] > F.col("x.start"))).alias("met"))
-    rank = F.coalesce(F.get("met", F.lit(0))["rank"], F.when(F.col("other"), OTHER))
-    each = each.select("doc_id", "value", "address", "start", "end", rank.alias("rank"), F.explode("contexts").alias("context"))
+    of_kind = lambda rank: F.filter("known", lambda x: x["rank"] == rank)
+    by_kind = F.array(*map(of_kind, range(len(KINDS))))
+    ranked = computed_once(by_kind, lambda spans: F.transform("values", lambda x: F.struct(
+        x.alias("x"), F.coalesce(known_kind(x, spans), F.when(x["other"], OTHER)).alias("rank"))))
+    each = scanned.select("doc_id", F.inline(ranked)).select("doc_id", "x.*", "rank")
+    each = each.select("doc_id", "value", "address", "start", "end", "rank", F.explode("contexts").alias("context"))
     trusted = broadcast_if_small(trusted_contexts(each), BROADCAST_ROWS)
     added = (each.where("rank is null").join(trusted, ["context", "address"]).where(may_be(F.col("given")))
              .groupBy("doc_id", "start", "end").agg(F.max(F.struct("share", "support", "given")).alias("best"))
