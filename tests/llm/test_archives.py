@@ -51,6 +51,27 @@ def test_truncated_archive(spark, tmp_path):
     assert [read[i].complete for i in range(3)] == [True, True, False] and bytes(read[1].payload) == b"whole"
 
 
+def test_blanks_in_header_lines(spark, tmp_path):
+    for version, middle in ((1, b""), (2, b" 200 - - 0 f")):
+        heads = [b"http://host/a b c 10.0.0.1 20010203040506 text/html", b"http://host/d ::1 20010203040506 text/html; charset=utf-8",
+                 b"http://host/1.2.3.4 e 10.0.0.1 20010203040506 ", b"dns:host 10.0.0.1 20010203040506 text/dns"]
+        own = arc_file(version, []) + b"".join(head + middle + b" 4\nbody\n" for head in heads)
+        (tmp_path / f"{version}.arc.gz").write_bytes(gzip.compress(own + b"a line of more than ten words that ends with the number 5\n"))
+    read = read_arc(spark, str(tmp_path)).where("url not like 'filedesc%'").collect()
+    urls = [("http://host/a b c", "text/html"), ("http://host/d", "text/html; charset=utf-8"), ("http://host/1.2.3.4 e", ""), ("dns:host", "text/dns")]
+    assert sorted((r.url, r.mime) for r in read) == sorted(urls * 2) and all(bytes(r.payload) == b"body" for r in read)
+
+
+def test_cut_records(spark, tmp_path):
+    head = b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <%d>\r\nWARC-Date: 2001-02-03T04:05:06Z\r\n"
+    whole = head % 1 + b"Content-Length: 4\r\n\r\nbody\r\n\r\n"
+    for i, end in enumerate((head % 2, head % 2 + b"Content-Length: 9\r\n\r\nbody", b"WARC/1.0\r\n", head % 2 + b"WARC-Truncated: length\r\nContent-Length: 4\r\n\r\nbody")):
+        (tmp_path / f"{i}.warc.gz").write_bytes(gzip.compress(whole + end))
+    read = read_warc(spark, str(tmp_path)).collect()
+    assert sorted((r.record_id or "", r.complete, bytes(r.payload)) for r in read) == sorted(
+        [("<1>", True, b"body")] * 4 + [("<2>", False, b""), ("<2>", False, b"body"), ("", False, b""), ("<2>", False, b"body")])
+
+
 def test_archives_that_spark_would_split_are_refused(spark, tmp_path):
     (tmp_path / "plain.arc").write_bytes(arc_file(1, [b"x"]))
     with pytest.raises(Exception, match="only gzip archives"):

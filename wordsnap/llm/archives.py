@@ -7,6 +7,7 @@ where records end.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -23,7 +24,9 @@ ARC_FIELDS = {
     b"2": ["url", "ip", "date", "mime", "result", "checksum", "location", "offset", "filename", "length"],
 }
 ARC_SCHEMA = "file string, number long, url string, ip string, date string, mime string, complete boolean, http binary, payload binary"
-WARC_SCHEMA = "record_id string, record_type string, refers_to_id string, url string, date string, digest string, http binary, payload binary"
+WARC_SCHEMA = "record_id string, record_type string, refers_to_id string, url string, date string, digest string, complete boolean, http binary, payload binary"
+#: An address and a date, which tell where the URL ends if it or the content type holds blanks.
+ADDRESS, DATE = re.compile(rb"[0-9]+(\.[0-9]+){3}|[0-9A-Fa-f]*:[0-9A-Fa-f:.]+"), re.compile(rb"[0-9]{12,14}")
 #: Payloads from this size on are stored once.
 LEAST_REVISIT_BYTES = 1000
 #: Rows of a few short strings that are sent to every executor at most.
@@ -45,7 +48,10 @@ class Lines:
         return next(self.lines, None)
 
     def block(self, length: int) -> bytes:
-        """The next ``length`` bytes, or fewer at the end of the file."""
+        """The next ``length`` bytes, or fewer at the end of the file.
+
+        Whether a file ends with a line feed is not known: one that just completes the block is taken as there.
+        """
         parts, held = [], 0
         while held < length and (line := self.line()) is not None:
             parts.append(line)
@@ -53,7 +59,7 @@ class Lines:
         data = b"".join(part + b"\n" for part in parts)
         if held > length:
             self.pushed = data[length:-1]
-        return data[:length]
+        return data[:length] if held >= length else data[:-1]
 
 
 def read_archives(spark: SparkSession, path: str, parse, schema: str) -> DataFrame:
@@ -92,16 +98,25 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
     return block[:end], block[end:]
 
 
+def header_values(line: bytes, n_fields: int) -> list[bytes] | None:
+    """URL, address, date, content type and length of a record's header line, or None if it is none."""
+    values = line.split(b" ")
+    if len(values) < n_fields or not values[-1].isdigit():
+        return None
+    behind, at = len(values) - (n_fields - 4), 1
+    if len(values) > n_fields:
+        places = range(1, behind - 2)
+        at = next((i for i in places if ADDRESS.fullmatch(values[i]) and DATE.fullmatch(values[i + 1])), 0)
+    return [b" ".join(values[:at]), *values[at:at + 2], b" ".join(values[at + 2:behind]), values[-1]] if at else None
+
+
 def parse_arc(file: str, lines: Lines) -> Iterator[tuple]:
     """The records of an ARC file. Lines that are no header where one should stand are passed over."""
     fields, number = ARC_FIELDS[b"1"], 0
     while (line := lines.line()) is not None:
-        values = line.rstrip(b"\r").split(b" ")
-        if line.startswith(b"filedesc:"):
-            values = [*values[:4], values[-1]]  # the first record's own line is alike in both versions
-        elif len(values) != len(fields):
-            continue
-        if not values[-1].isdigit():
+        # The first record's own line is alike in both versions.
+        values = header_values(line.rstrip(b"\r"), len(ARC_FIELDS[b"1"] if line.startswith(b"filedesc:") else fields))
+        if values is None:
             continue
         length = int(values[-1])
         block = lines.block(length)
@@ -113,7 +128,7 @@ def parse_arc(file: str, lines: Lines) -> Iterator[tuple]:
 
 
 def parse_warc(file: str, lines: Lines) -> Iterator[tuple]:
-    """The records of a WARC file."""
+    """The records of a WARC file, also those whose header or content is cut."""
     while (line := lines.line()) is not None:
         if not line.startswith(b"WARC/"):
             continue
@@ -121,9 +136,11 @@ def parse_warc(file: str, lines: Lines) -> Iterator[tuple]:
         while line := (lines.line() or b"").rstrip(b"\r"):
             name, _, value = line.decode("utf-8", "replace").partition(":")
             header[name.lower()] = value.strip()
-        http, payload = split_http(lines.block(int(header["content-length"])))
-        yield (header["warc-record-id"], header["warc-type"], header.get("warc-refers-to"), header.get("warc-target-uri"),
-               header["warc-date"], header.get("warc-payload-digest", "").removeprefix("sha1:"), http, payload)
+        length = header.get("content-length", "")
+        block = lines.block(int(length)) if length.isdigit() else b""
+        complete = length == str(len(block)) and "warc-truncated" not in header
+        yield (*map(header.get, ("warc-record-id", "warc-type", "warc-refers-to", "warc-target-uri", "warc-date")),
+               header.get("warc-payload-digest", "").removeprefix("sha1:"), complete, *split_http(block))
 
 
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
@@ -134,11 +151,26 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records of the WARC files in ``path``.
 
-    The payload of a revisit is empty: the record named by ``refers_to_id`` has it.
+    The payload of a revisit is empty: the record named by ``refers_to_id`` has it. A record that ends
+    early, or says that it was cut, is not ``complete``; fields that its header lacks are null.
     """
     return read_archives(spark, path, parse_warc, WARC_SCHEMA)
 
 
+def payload_records(records: DataFrame, key: Column) -> DataFrame:
+    """For each of the ``records`` of ``read_warc`` that holds a page: what its payload is and which record has it.
+
+    Returns ``key`` (an expression that names a record), ``payload_bytes`` and ``payload_digest`` of the full
+    payload, ``record_type``, and for revisits the key of the response they refer to as ``refers_to``.
+    """
+    sized = staged(records.where("record_type in ('response', 'revisit')").select(
+        key.alias("key"), "record_id", "record_type", "refers_to_id", "digest", F.octet_length("payload").cast("long").alias("own_bytes")), "archives")
+    responses = sized.where("record_type = 'response'").select(
+        F.col("record_id").alias("refers_to_id"), F.col("key").alias("refers_to"), F.col("own_bytes").alias("first_bytes"))
+    return sized.join(responses, "refers_to_id", "left").select(
+        "key", F.coalesce("first_bytes", "own_bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest"), "record_type", "refers_to")
+
+
 def convert_arc(spark: SparkSession, arc_path: str, warc_path: str, preferred: Column | None = None) -> None:
     """Write the records of the ARC files in ``arc_path`` as gzip WARC files into the new folder ``warc_path``.
 
