@@ -39,6 +39,15 @@ def test_a_part_in_an_unlikely_language_is_found_among_many(spark):
     assert found.lang_pred == "en" and found.languages.get("ru", 0) == pytest.approx(0.14, abs=0.05)
 
 
+def test_stray_parts_hide_no_second_language(spark):
+    # Made-up dialects of English, which take small parts of any English text.
+    words = ENGLISH.split()
+    near = [(" ".join(w if i % 9 != k else w[::-1] + "x" for i, w in enumerate(words)) * 50, f"x{k}") for k in range(9)]
+    labelled = spark.createDataFrame([(ENGLISH * 50, "en"), (GERMAN * 50, "de"), *near], "text string, lang string")
+    found = identify_languages(spark.createDataFrame([(1, ENGLISH * 8 + GERMAN)], "doc_id long, text string"), labelled).first()
+    assert set(found.languages) == {"en", "de"} and found.languages["de"] == pytest.approx(0.11, abs=0.03)
+
+
 def test_known_languages_stay(spark):
     docs = spark.createDataFrame([(i, t, "en", 1) for i, t in enumerate([ENGLISH, None, "...", ENGLISH])], "doc_id long, text string, lang string, score int")
     kept = with_known_language(docs)

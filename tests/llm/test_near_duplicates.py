@@ -69,6 +69,12 @@ def test_blocks_lose_no_link(spark, monkeypatch):
     assert result(near_duplicate_groups(docs)) == brute_force(rows)
 
 
+def test_one_of_repeated_rows_stays(spark):
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (3, None), (3, None), (4, "x"), (4, "y"), (None, "x"), (None, "x")]
+    kept = near_duplicates.deduplicate(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, [rows[0], rows[3], *rows[5:]]))
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicate_groups(docs).count() == 0

@@ -119,19 +119,29 @@ def _mixtures_of(given: np.ndarray, counts: np.ndarray, first: np.ndarray, typic
     alone = np.add.reduceat(np.log(given) * weight, first, axis=0)
     total = np.add.reduceat(weight, first)
 
+    def likelihood(part: np.ndarray) -> np.ndarray:
+        part = (part / part.sum(axis=1, keepdims=True)).astype(np.float32)
+        return np.add.reduceat(np.log((given * part[text]).sum(axis=1, keepdims=True)) * weight, first, axis=0)[:, 0]
+
     def fit(part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         part = part / part.sum(axis=1, keepdims=True)
         for _ in range(ROUNDS):
             joint = given * part[text].astype(np.float32)
             part = np.add.reduceat(joint / joint.sum(axis=1, keepdims=True) * weight, first, axis=0) / total
-        fitted = np.log((given * part[text].astype(np.float32)).sum(axis=1, keepdims=True)) * weight
-        return part, np.add.reduceat(fitted, first, axis=0)[:, 0]
+        return part, likelihood(part)
 
     mixed, together = fit(np.ones(alone.shape))
     if alone.shape[1] > 1 / LEAST_PART:  # among so many, a true part may start out below the least one
         mixed, together = fit(mixed)
     several = mixed >= LEAST_PART
-    cost = (several.sum(axis=1) - 1) * (0.5 * np.log(total[:, 0]) + PENALTY * total[:, 0])
+    further = 0.5 * np.log(total[:, 0]) + PENALTY * total[:, 0]
+    cost = (several.sum(axis=1) - 1) * further
+    order = (-mixed).argsort(axis=1, kind="stable").argsort(axis=1)
+    for n in range(int(several.sum(axis=1).max()) - 1, 1, -1):  # the smallest parts go one at a time
+        fewer = several & (order < n)
+        reached = likelihood(np.where(fewer, mixed, 0))
+        better = (several.sum(axis=1) > n) & (reached - (n - 1) * further > together - cost)
+        several[better], together[better], cost[better] = fewer[better], reached[better], (n - 1) * further[better]
     best = alone.argmax(axis=1)[:, None]
     best_alone = np.take_along_axis(alone, best, axis=1)[:, 0]
     single = together - cost <= best_alone

@@ -227,8 +227,16 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
 
 
 def deduplicate(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """The documents of which no group mate has a smaller ``doc_id``, with all their columns."""
-    return without(docs, near_duplicate_groups(docs, percent).where("not kept"), "near-duplicates")
+    """The documents of which no group mate has a smaller ``doc_id``, with all their columns.
+
+    Of rows that repeat both ``doc_id`` and ``text``, one stays. Rows without a ``doc_id`` all stay.
+    """
+    kept = without(docs, near_duplicate_groups(docs, percent).where("not kept"), "near-duplicates")
+    repeated = staged(docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"), "near-duplicates")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(broadcast_if_small(repeated, BROADCAST_ROWS), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return without(kept, repeated, "near-duplicates").unionByName(once)
 
 
 def near_duplicate_documents(spark, sf_dir: str) -> DataFrame:
