@@ -154,6 +154,21 @@ def test_windowed_word_count_counts_late_lines(spark, scratch):
     assert got == {(10, "x"): 2, (10, "y"): 1, (11, "x"): 1}
 
 
+def test_a_stream_has_no_more_state_partitions_than_keep_the_cluster_busy(spark, scratch):
+    t = dt.datetime(2026, 3, 1, 10, 30)
+    land(spark, [(1, "f", 1, "x y", t, t)], scratch + "/in")
+    key, most = "spark.sql.shuffle.partitions", max(24, 2 * spark.sparkContext.defaultParallelism)
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(most + 50))
+    try:
+        query = start_windowed_word_count(file_stream(spark, scratch + "/in", TEXT_LINES_SCHEMA), scratch + "/table", scratch + "/ckpt")
+        query.awaitTermination()
+        assert spark.conf.get(key) == str(most + 50)
+    finally:
+        spark.conf.set(key, before)
+    assert [s.numShufflePartitions for s in query.recentProgress[0].stateOperators] == [most]
+
+
 def test_streaming_comparison_pairs_late_records(spark, scratch):
     # Metric records made up for the test; the base day's second one arrives after a restart.
     t = dt.datetime(2026, 3, 16)

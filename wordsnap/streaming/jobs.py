@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wordsnap.operators.counting import explode_tokens, word_count
 from wordsnap.operators.joins import compare_snapshots
 from wordsnap.operators.merge import read_or_none
-from wordsnap.session import new_work_dir
+from wordsnap.session import new_work_dir, settings
 from wordsnap.sources.records import METRIC_FIELDS, decode_objects
 from wordsnap.sources.tables import write_and_read
 
@@ -53,11 +53,35 @@ def publish_by_batch(table: str, partition_by: Sequence[str] = ()) -> Callable[[
     return publish
 
 
+#: How a new stream keeps its counts and join state: on the executors' disks, so that it may outgrow their memory.
+#: A join has one store a partition instead of four.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+#: Partitions of a new stream's state on a small cluster; larger ones have two for each core.
+MIN_STATE_PARTITIONS = 24
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for a new stream's state. The first run on a checkpoint fixes its partitions and kind of store.
+
+    Every micro-batch saves each partition of the state, however few rows came, so there are no more partitions than
+    keep the cluster busy.
+    """
+    most = max(MIN_STATE_PARTITIONS, 2 * spark.sparkContext.defaultParallelism)
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), most)
+    return {**STATE_CONF, "spark.sql.shuffle.partitions": str(partitions)}
+
+
 def _start(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, mode: str,
            available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    spark = stream.sparkSession
+    with settings(spark, _state_settings(spark)):  # the stream keeps what is set when it starts
+        return writer.start()
 
 
 def start_word_count(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
