@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import pathlib
 import shutil
 
 from pyspark.sql import functions as F
@@ -169,6 +170,13 @@ def test_a_stream_has_no_more_state_partitions_than_keep_the_cluster_busy(spark,
     assert [s.numShufflePartitions for s in query.recentProgress[0].stateOperators] == [most]
 
 
+def test_window_counts_save_only_their_changes(spark, scratch):
+    t = dt.datetime(2026, 3, 1, 10, 30)
+    land(spark, [(1, "f", 1, "x y", t, t)], scratch + "/in")
+    start_windowed_word_count(file_stream(spark, scratch + "/in", TEXT_LINES_SCHEMA), scratch + "/table", scratch + "/ckpt").awaitTermination()
+    assert list(pathlib.Path(scratch, "ckpt/state/0").glob("*/1*.changelog"))
+
+
 def test_streaming_comparison_pairs_late_records(spark, scratch):
     # Metric records made up for the test; the base day's second one arrives after a restart.
     t = dt.datetime(2026, 3, 16)

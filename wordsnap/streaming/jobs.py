@@ -54,10 +54,12 @@ def publish_by_batch(table: str, partition_by: Sequence[str] = ()) -> Callable[[
 
 
 #: How a new stream keeps its counts and join state: on the executors' disks, so that it may outgrow their memory.
-#: A join has one store a partition instead of four.
+#: Each micro-batch saves only what it changed, and a join has one store a partition instead of four.
 STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 #: Partitions of a new stream's state on a small cluster; larger ones have two for each core.
