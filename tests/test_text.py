@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wordsnap.functions.text import fold_ascii_case, split_lines, split_tokens, unicode_words, word_tokens
 from wordsnap.operators.counting import approx_distinct, count_per_element, format_counts, top_k, word_count
+from wordsnap.plans import text_jobs
 
 # Lines and the tokens Java's line.split("\\W+") gives for them.
 SPLIT_CASES = [
@@ -104,3 +105,13 @@ def test_approx_distinct_is_close(spark):
     est = {r.f: r.est_distinct for r in approx_distinct(df, ["f"], "w").collect()}
     for f, exact in {"f0": 2000, "f1": 4000, "f2": 6000}.items():
         assert abs(est[f] - exact) / exact < 0.05
+
+
+def test_a_longer_text_is_indexed_by_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(text_jobs, "CHARS_PER_TASK", 50)
+    rows = [(i, "f", i, f"a w{i} b a") for i in range(200)]
+    text_jobs.store_word_index(spark.createDataFrame(rows, "line_id bigint, file_name string, line_no bigint, line string"), scratch + "/index")
+    index = spark.read.parquet(scratch + "/index")
+    assert len(index.inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    want = {(w, i, *at) for i in range(200) for w, at in (("a", (1, 4)), (f"w{i}", (2,)), ("b", (3,)))}
+    assert {(r.word, r.line_id, *r.positions) for r in index.collect()} == want and index.count() == 600

@@ -18,7 +18,7 @@ from wordsnap.operators.counting import (
     top_k,
     word_count as count_words,
 )
-from wordsnap.session import new_work_dir
+from wordsnap.session import new_work_dir, settings
 from wordsnap.sources.tables import broadcast_if_small, read_table, write_and_read
 from wordsnap.sources.text import document_lines
 
@@ -212,6 +212,10 @@ FROM counts
 """
 
 
+#: Characters of text whose words one task of the index sorts, about a million words, so that they fit its memory.
+CHARS_PER_TASK = 8_000_000
+
+
 def store_word_index(lines: DataFrame, path: str) -> None:
     """Write where every word stands in ``lines`` (line_id, file_name, line_no, line), replacing the table at ``path``.
 
@@ -220,11 +224,14 @@ def store_word_index(lines: DataFrame, path: str) -> None:
     """
     place = ["line_id", "file_name", "line_no"]
     words = lines.select(*place, F.posexplode(word_tokens("line")).alias("at", "word"))
+    chars = lines.agg(F.sum(F.length("line"))).first()[0] or 0
     # Grouping by the same columns moves nothing again.
-    dealt = words.repartitionByRange("word", "line_id")
+    dealt = words.repartitionByRange(chars // CHARS_PER_TASK + 1, "word", "line_id")
     index = dealt.groupBy("word", "line_id").agg(F.first("file_name").alias("file_name"), F.first("line_no").alias("line_no"),
                                                  F.array_sort(F.collect_list(F.col("at") + 1)).alias("positions"))
-    index.sortWithinPartitions("word", "line_id").write.mode("overwrite").parquet(path)
+    # Grouping sorted rows leaves them sorted, so each task sorts once; grouping by hash would sort three times.
+    with settings(lines.sparkSession, {"spark.sql.execution.useObjectHashAggregateExec": "false"}):
+        index.sortWithinPartitions("word", "line_id").write.mode("overwrite").parquet(path)
 
 
 def find_phrase(spark: SparkSession, path: str, *words: str) -> DataFrame:
