@@ -126,7 +126,8 @@ def test_pairs_to_rows(spark):
 def test_arrays_above_the_variant_size_limit(spark):
     """A variant holds at most 128 MiB; a file may be larger as long as its elements are not."""
     element = F.to_json(F.struct(F.repeat(F.lit("x"), 1_000_000).alias("note")))
-    body = F.concat(F.lit("["), F.array_join(F.array_repeat(element, 140), ","), F.lit("]"))
+    # Repeated text takes only its own size, a joined array up to three times that.
+    body = F.concat(F.lit("["), F.repeat(F.concat(element, F.lit(",")), 139), element, F.lit("]"))
     files = spark.range(1).select(body.alias("body"))
     assert files.select(F.length("body")).first()[0] > 2**27
     assert files.select(F.size(parse_array("body"))).first()[0] == 140
